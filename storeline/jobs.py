@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storeline.operators import pricing, quality, reports
+from storeline.operators import (affinity, customers as customer_ops, hierarchy, pricing, quality,
+                                 reports, reviews as review_ops, sales)
 from storeline.sources.tables import read_store, read_table
 
 
@@ -112,3 +113,82 @@ def validate_item_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_item_batch(_t(spark, data_dir, "incoming_items"),
                                        _t(spark, data_dir, "shop_orders"),
                                        _t(spark, data_dir, "products"))
+
+
+# Sales, customer and review analytics ---------------------------------------
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_sales(_t(spark, data_dir, "shop_orders"))
+
+
+def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return sales.monthly_category_sales(s.shop_orders, s.order_items, s.products)
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_by_category(_t(spark, data_dir, "products"),
+                                          _t(spark, data_dir, "order_items"))
+
+
+def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.order_status_funnel(_t(spark, data_dir, "shop_orders"))
+
+
+def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return sales.stock_cover_days(s.products, s.order_items, s.shop_orders)
+
+
+def price_drift_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.price_drift_lines(_t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
+
+
+def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.discount_impact(_t(spark, data_dir, "order_items"))
+
+
+def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue_growth(_t(spark, data_dir, "shop_orders"))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_rfm(_t(spark, data_dir, "shop_orders"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.cohort_retention(_t(spark, data_dir, "shop_orders"))
+
+
+def unverified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return customer_ops.unverified_reviews(s.reviews, s.shop_orders, s.order_items)
+
+
+def review_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_ops.review_summary_by_product(_t(spark, data_dir, "reviews"))
+
+
+def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_ops.repeat_reviews(_t(spark, data_dir, "reviews"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.products_bought_together(_t(spark, data_dir, "order_items"))
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.similar_products(_t(spark, data_dir, "order_items"),
+                                     _t(spark, data_dir, "shop_orders"))
+
+
+# Category tree ----------------------------------------------------------------
+
+def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hierarchy.category_ancestry(_t(spark, data_dir, "categories"))
+
+
+def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    own = pricing.category_revenue(s.categories, s.products, s.order_items, s.shop_orders)
+    return hierarchy.category_revenue_rollup(own, hierarchy.category_ancestry(s.categories))
