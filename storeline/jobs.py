@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storeline.operators import (affinity, customers as customer_ops, hierarchy, pricing, quality,
                                  reports, reviews as review_ops, sales)
+from storeline.operators.feeds import late_arrivals as late_arrival_rows
+from storeline.plans import store_changes
+from storeline.session import work_dir
 from storeline.sources.tables import read_store, read_table
 
 
@@ -192,3 +195,41 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_store(spark, data_dir)
     own = pricing.category_revenue(s.categories, s.products, s.order_items, s.shop_orders)
     return hierarchy.category_revenue_rollup(own, hierarchy.category_ancestry(s.categories))
+
+
+# Request feeds ------------------------------------------------------------------
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrival_rows(_t(spark, data_dir, "order_requests"))
+
+
+# Changes: each writes its tables into a fresh folder under the shared root --------
+
+def _change(name: str, fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(spark, data_dir, work_dir(spark, name))
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+validate_store = _change("validate_store", store_changes.validate_store)
+update_order_status = _change("update_order_status", store_changes.update_order_status)
+set_stock_levels = _change("set_stock_levels", store_changes.set_stock_levels)
+low_stock_alerts = _change("low_stock_alerts", store_changes.low_stock_alerts)
+deduct_stock = _change("deduct_stock", store_changes.deduct_stock)
+delete_customers = _change("delete_customers", store_changes.delete_customers)
+deactivate_rows = _change("deactivate_rows", store_changes.deactivate_rows)
+recompute_order_totals = _change("recompute_order_totals", store_changes.recompute_order_totals)
+ingest_order_items = _change("ingest_order_items", store_changes.ingest_order_items)
+place_orders = _change("place_orders", store_changes.place_orders)
+request_outcome_summary = _change("request_outcome_summary", store_changes.request_outcome_summary)
+refresh_customer_summary = _change("refresh_customer_summary", store_changes.refresh_customer_summary)
+load_store_snapshot = _change("load_store_snapshot", store_changes.load_store_snapshot)
+export_monthly_order_details = _change("export_monthly_order_details",
+                                       store_changes.export_monthly_order_details)
+
+
+def order_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from storeline.operators.changes import order_total_drift as drift
+    return drift(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_items"))
