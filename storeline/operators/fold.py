@@ -23,14 +23,19 @@ a function of the stock it starts with:
    stock to decide each one.
 
 Chunk size is bounded by the slot width, and the per-product chain holds one
-table of at most ``min(demand, max stock) + 1`` integers per slot.
+table of at most ``min(demand, max stock) + 1`` integers per slot. Each stage
+is a ``mapInPandas`` over partitions clustered and sorted by (product, chunk,
+time), so one Python loop serves many chunks per Arrow batch and state
+carries across batch boundaries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from storeline.operators.ids import time_bucket
 
@@ -45,48 +50,88 @@ _START = T.StructType([
 ])
 
 
-def _tabulate(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_ts", "_rid"], kind="stable")
-    amounts = pdf["_amount"].to_numpy(dtype=np.int64)
-    positive = int(amounts[amounts > 0].sum())
-    dom = max(0, min(positive, int(pdf["_cap"].iloc[0])))
-    stock = np.arange(dom + 1, dtype=np.int64)
-    for a in amounts:
-        if a <= 0:
-            stock = stock - a
-        else:
-            stock = np.where(stock >= a, stock - a, stock)
-    return pd.DataFrame({"_key": [int(pdf["_key"].iloc[0])], "_chunk": [int(pdf["_chunk"].iloc[0])],
-                         "_total": [int(amounts.sum())], "_dom": [dom],
-                         "_table": [stock.tolist()]})
-
-
-def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("_chunk")
-    r = int(pdf["_stock"].iloc[0])
-    starts = []
-    for total, dom, table in zip(pdf["_total"], pdf["_dom"], pdf["_table"]):
-        starts.append(r)
-        r = int(table[r]) if r <= dom else r - int(total)
-    return pd.DataFrame({"_key": pdf["_key"].to_numpy(), "_chunk": pdf["_chunk"].to_numpy(),
-                         "_r_in": np.array(starts, dtype=np.int64)})
-
-
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["_ts", "_rid"], kind="stable").reset_index(drop=True)
-    r = int(pdf["_r_in"].iloc[0])
-    accepted = np.zeros(len(pdf), dtype=bool)
-    after = np.full(len(pdf), -1, dtype=np.int64)
-    for i, a in enumerate(pdf["_amount"].to_numpy(dtype=np.int64)):
-        if a <= r:
-            r -= a
-            accepted[i] = True
-            after[i] = r
-    out = pdf.drop(columns=["_r_in", "_amount", "_cap"])
-    out["accepted"] = accepted
-    out["stock_after"] = pd.array(np.where(accepted, after, 0), dtype="Int32")
-    out.loc[~accepted, "stock_after"] = pd.NA
-    return out
+def _tabulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by (key, chunk, ts, rid) in; one transfer table per chunk out."""
+    out_key, out_chunk, out_total, out_dom, out_table = [], [], [], [], []
+    cur = None
+    stock = None
+    total = 0
+    for pdf in batches:
+        keys = pdf["_key"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy()
+        amounts = pdf["_amount"].to_numpy(dtype=np.int64)
+        doms = pdf["_dom"].to_numpy(dtype=np.int64)
+        for i in range(len(pdf)):
+            group = (int(keys[i]), int(chunks[i]))
+            if group != cur:
+                if cur is not None:
+                    out_key.append(cur[0]); out_chunk.append(cur[1]); out_total.append(total)
+                    out_dom.append(len(stock) - 1); out_table.append(stock.tolist())
+                cur = group
+                stock = np.arange(max(0, int(doms[i])) + 1, dtype=np.int64)
+                total = 0
+            a = int(amounts[i])
+            total += a
+            if a <= 0:
+                stock -= a
+            else:
+                np.subtract(stock, a, out=stock, where=stock >= a)
+        if len(out_key) >= 4096:
+            yield pd.DataFrame({"_key": out_key, "_chunk": out_chunk, "_total": out_total,
+                                "_dom": out_dom, "_table": out_table})
+            out_key, out_chunk, out_total, out_dom, out_table = [], [], [], [], []
+    if cur is not None:
+        out_key.append(cur[0]); out_chunk.append(cur[1]); out_total.append(total)
+        out_dom.append(len(stock) - 1); out_table.append(stock.tolist())
+    if out_key:
+        yield pd.DataFrame({"_key": out_key, "_chunk": out_chunk, "_total": out_total,
+                            "_dom": out_dom, "_table": out_table})
+
+
+def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chunk tables sorted by (key, chunk) in; each chunk's start stock out."""
+    cur_key = None
+    r = 0
+    for pdf in batches:
+        keys = pdf["_key"].to_numpy()
+        starts = np.empty(len(pdf), dtype=np.int64)
+        for i, (key, total, dom, table, stock) in enumerate(zip(
+                keys, pdf["_total"].to_numpy(), pdf["_dom"].to_numpy(), pdf["_table"],
+                pdf["_stock"].to_numpy())):
+            if key != cur_key:
+                cur_key = key
+                r = int(stock)
+            starts[i] = r
+            r = int(table[r]) if r <= dom else r - int(total)
+        yield pd.DataFrame({"_key": keys, "_chunk": pdf["_chunk"].to_numpy(), "_r_in": starts})
+
+
+def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Requests sorted by (key, chunk, ts, rid) with their chunk's start stock in; decisions out."""
+    cur = None
+    r = 0
+    for pdf in batches:
+        keys = pdf["_key"].to_numpy()
+        chunks = pdf["_chunk"].to_numpy()
+        amounts = pdf["_amount"].to_numpy(dtype=np.int64)
+        r_in = pdf["_r_in"].to_numpy(dtype=np.int64)
+        accepted = np.zeros(len(pdf), dtype=bool)
+        after = np.zeros(len(pdf), dtype=np.int64)
+        for i in range(len(pdf)):
+            group = (keys[i], chunks[i])
+            if group != cur:
+                cur = group
+                r = int(r_in[i])
+            a = int(amounts[i])
+            if a <= r:
+                r -= a
+                accepted[i] = True
+                after[i] = r
+        out = pdf.drop(columns=["_r_in", "_amount", "_dom"])
+        out["accepted"] = accepted
+        out["stock_after"] = pd.array(after, dtype="Int32")
+        out.loc[~accepted, "stock_after"] = pd.NA
+        yield out
 
 
 def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: str,
@@ -113,16 +158,26 @@ def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: s
            .agg(F.sum(F.when(F.col("_amount") < 0, -F.col("_amount")).otherwise(0)).alias("_add"))
            .join(start, "_key")
            .select("_key", "_stock", (F.col("_stock") + F.col("_add")).alias("_cap")))
-    base = base.join(cap.select("_key", "_cap"), "_key")
-
-    summaries = (base.select("_key", "_chunk", "_ts", "_rid", "_amount", "_cap")
-                 .groupBy("_key", "_chunk").applyInPandas(_tabulate, _SUMMARY))
+    # Cluster once by (key, chunk): the window, the tabulation and the replay
+    # join all reuse this exchange. Each chunk's table covers start stocks up
+    # to min(its positive demand, cap).
+    chunk = Window.partitionBy("_key", "_chunk")
+    clustered = (base.join(cap.select("_key", "_cap"), "_key")
+                 .repartition("_key", "_chunk")
+                 .withColumn("_dom", F.least(
+                     F.sum(F.greatest(F.col("_amount"), F.lit(0))).over(chunk), F.col("_cap")))
+                 .drop("_cap"))
+    order = ["_key", "_chunk", "_ts", "_rid"]
+
+    summaries = (clustered.select("_key", "_chunk", "_ts", "_rid", "_amount", "_dom")
+                 .sortWithinPartitions(*order).mapInPandas(_tabulate, _SUMMARY))
     starts = (summaries.join(cap.select("_key", "_stock"), "_key")
-              .groupBy("_key").applyInPandas(_chain, _START))
+              .repartition("_key").sortWithinPartitions("_key", "_chunk")
+              .mapInPandas(_chain, _START))
 
-    replay_in = base.join(starts, ["_key", "_chunk"])
+    replay_in = clustered.join(starts, ["_key", "_chunk"]).sortWithinPartitions(*order)
     out_schema = T.StructType(
-        [f for f in replay_in.schema.fields if f.name not in ("_r_in", "_amount", "_cap")]
+        [f for f in replay_in.schema.fields if f.name not in ("_r_in", "_amount", "_dom")]
         + [T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.IntegerType())])
-    decided = replay_in.groupBy("_key", "_chunk").applyInPandas(_replay, out_schema)
+    decided = replay_in.mapInPandas(_replay, out_schema)
     return decided.drop("_key", "_chunk", "_ts", "_rid")
