@@ -15,7 +15,7 @@ a function of the stock it starts with:
    for every start stock ``r`` in ``[0, D]``, vectorised over ``r`` with NumPy.
    Above ``D`` = the chunk's positive demand every request passes, so
    ``f(r) = r - total``. ``D`` is also capped by the most stock the product
-   can ever hold.
+   can ever hold; the table starts at 0, or at a negative starting stock.
 2. For each product, chain the chunk tables in time order to find each
    chunk's start stock. This touches one small table per chunk, never the
    requests themselves.
@@ -41,8 +41,8 @@ from storeline.operators.ids import time_bucket
 
 _SUMMARY = T.StructType([
     T.StructField("_key", T.LongType()), T.StructField("_chunk", T.LongType()),
-    T.StructField("_total", T.LongType()), T.StructField("_dom", T.LongType()),
-    T.StructField("_table", T.ArrayType(T.LongType())),
+    T.StructField("_total", T.LongType()), T.StructField("_lo", T.LongType()),
+    T.StructField("_dom", T.LongType()), T.StructField("_table", T.ArrayType(T.LongType())),
 ])
 _START = T.StructType([
     T.StructField("_key", T.LongType()), T.StructField("_chunk", T.LongType()),
@@ -52,40 +52,37 @@ _START = T.StructType([
 
 def _tabulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows sorted by (key, chunk, ts, rid) in; one transfer table per chunk out."""
-    out_key, out_chunk, out_total, out_dom, out_table = [], [], [], [], []
-    cur = None
-    stock = None
-    total = 0
+    out = {c: [] for c in ("_key", "_chunk", "_total", "_lo", "_dom", "_table")}
+
+    def emit(group, total, lo, stock):
+        for col, v in zip(("_key", "_chunk", "_total", "_lo", "_dom", "_table"),
+                          (group[0], group[1], total, lo, lo + len(stock) - 1, stock.tolist())):
+            out[col].append(v)
+
+    cur, stock, total, lo = None, None, 0, 0
     for pdf in batches:
         keys = pdf["_key"].to_numpy()
         chunks = pdf["_chunk"].to_numpy()
         amounts = pdf["_amount"].to_numpy(dtype=np.int64)
         doms = pdf["_dom"].to_numpy(dtype=np.int64)
+        los = pdf["_lo"].to_numpy(dtype=np.int64)
         for i in range(len(pdf)):
             group = (int(keys[i]), int(chunks[i]))
             if group != cur:
                 if cur is not None:
-                    out_key.append(cur[0]); out_chunk.append(cur[1]); out_total.append(total)
-                    out_dom.append(len(stock) - 1); out_table.append(stock.tolist())
-                cur = group
-                stock = np.arange(max(0, int(doms[i])) + 1, dtype=np.int64)
-                total = 0
+                    emit(cur, total, lo, stock)
+                cur, total, lo = group, 0, int(los[i])
+                stock = np.arange(lo, max(lo, int(doms[i])) + 1, dtype=np.int64)
             a = int(amounts[i])
             total += a
-            if a <= 0:
-                stock -= a
-            else:
-                np.subtract(stock, a, out=stock, where=stock >= a)
-        if len(out_key) >= 4096:
-            yield pd.DataFrame({"_key": out_key, "_chunk": out_chunk, "_total": out_total,
-                                "_dom": out_dom, "_table": out_table})
-            out_key, out_chunk, out_total, out_dom, out_table = [], [], [], [], []
+            np.subtract(stock, a, out=stock, where=stock >= a)
+        if len(out["_key"]) >= 4096:
+            yield pd.DataFrame(out)
+            out = {c: [] for c in out}
     if cur is not None:
-        out_key.append(cur[0]); out_chunk.append(cur[1]); out_total.append(total)
-        out_dom.append(len(stock) - 1); out_table.append(stock.tolist())
-    if out_key:
-        yield pd.DataFrame({"_key": out_key, "_chunk": out_chunk, "_total": out_total,
-                            "_dom": out_dom, "_table": out_table})
+        emit(cur, total, lo, stock)
+    if out["_key"]:
+        yield pd.DataFrame(out)
 
 
 def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,14 +92,14 @@ def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         keys = pdf["_key"].to_numpy()
         starts = np.empty(len(pdf), dtype=np.int64)
-        for i, (key, total, dom, table, stock) in enumerate(zip(
-                keys, pdf["_total"].to_numpy(), pdf["_dom"].to_numpy(), pdf["_table"],
-                pdf["_stock"].to_numpy())):
+        for i, (key, total, lo, dom, table, stock) in enumerate(zip(
+                keys, pdf["_total"].to_numpy(), pdf["_lo"].to_numpy(), pdf["_dom"].to_numpy(),
+                pdf["_table"], pdf["_stock"].to_numpy())):
             if key != cur_key:
                 cur_key = key
                 r = int(stock)
             starts[i] = r
-            r = int(table[r]) if r <= dom else r - int(total)
+            r = int(table[r - lo]) if r <= dom else r - int(total)
         yield pd.DataFrame({"_key": keys, "_chunk": pdf["_chunk"].to_numpy(), "_r_in": starts})
 
 
@@ -127,7 +124,7 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 r -= a
                 accepted[i] = True
                 after[i] = r
-        out = pdf.drop(columns=["_r_in", "_amount", "_dom"])
+        out = pdf.drop(columns=["_r_in", "_amount", "_dom", "_lo"])
         out["accepted"] = accepted
         out["stock_after"] = pd.array(after, dtype="Int32")
         out.loc[~accepted, "stock_after"] = pd.NA
@@ -157,19 +154,20 @@ def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: s
     cap = (base.groupBy("_key")
            .agg(F.sum(F.when(F.col("_amount") < 0, -F.col("_amount")).otherwise(0)).alias("_add"))
            .join(start, "_key")
-           .select("_key", "_stock", (F.col("_stock") + F.col("_add")).alias("_cap")))
+           .select("_key", "_stock", (F.col("_stock") + F.col("_add")).alias("_cap"),
+                   F.least(F.col("_stock"), F.lit(0)).alias("_lo")))
     # Cluster once by (key, chunk): the window, the tabulation and the replay
     # join all reuse this exchange. Each chunk's table covers start stocks up
     # to min(its positive demand, cap).
     chunk = Window.partitionBy("_key", "_chunk")
-    clustered = (base.join(cap.select("_key", "_cap"), "_key")
+    clustered = (base.join(cap.select("_key", "_cap", "_lo"), "_key")
                  .repartition("_key", "_chunk")
                  .withColumn("_dom", F.least(
                      F.sum(F.greatest(F.col("_amount"), F.lit(0))).over(chunk), F.col("_cap")))
                  .drop("_cap"))
     order = ["_key", "_chunk", "_ts", "_rid"]
 
-    summaries = (clustered.select("_key", "_chunk", "_ts", "_rid", "_amount", "_dom")
+    summaries = (clustered.select("_key", "_chunk", "_ts", "_rid", "_amount", "_lo", "_dom")
                  .sortWithinPartitions(*order).mapInPandas(_tabulate, _SUMMARY))
     starts = (summaries.join(cap.select("_key", "_stock"), "_key")
               .repartition("_key").sortWithinPartitions("_key", "_chunk")
@@ -177,7 +175,7 @@ def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: s
 
     replay_in = clustered.join(starts, ["_key", "_chunk"]).sortWithinPartitions(*order)
     out_schema = T.StructType(
-        [f for f in replay_in.schema.fields if f.name not in ("_r_in", "_amount", "_dom")]
+        [f for f in replay_in.schema.fields if f.name not in ("_r_in", "_amount", "_dom", "_lo")]
         + [T.StructField("accepted", T.BooleanType()), T.StructField("stock_after", T.IntegerType())])
     decided = replay_in.mapInPandas(_replay, out_schema)
     return decided.drop("_key", "_chunk", "_ts", "_rid")

@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, d), duck(d), sql)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("chunk_seconds", [600, 3600, 86400 * 40])
 def test_place_orders_equals_sequential_loop(spark, folder, chunk_seconds):
     d = sf_dir(folder)
@@ -48,7 +48,7 @@ def test_place_orders_equals_sequential_loop(spark, folder, chunk_seconds):
         assert (r.outcome, r.new_order_id, r.total_amount, r.stock_after) == want[r.request_id], r
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("chunk_seconds", [900, 86400 * 40])
 def test_deduct_stock_equals_sequential_loop(spark, folder, chunk_seconds):
     d = sf_dir(folder)
