@@ -15,6 +15,7 @@ from storeline.operators import (affinity, customers as customer_ops, hierarchy,
                                  reports, reviews as review_ops, sales)
 from storeline.operators.feeds import late_arrivals as late_arrival_rows
 from storeline.plans import store_changes
+from storeline.streaming import continuous
 from storeline.session import work_dir
 from storeline.sources.tables import read_store, read_table
 
@@ -233,3 +234,25 @@ export_monthly_order_details = _change("export_monthly_order_details",
 def order_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from storeline.operators.changes import order_total_drift as drift
     return drift(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "order_items"))
+
+
+# Streams: each streams its feed from the data folder into a fresh folder --------
+
+def _stream(name: str):
+    fn = getattr(continuous, name)
+
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(spark, data_dir, data_dir, work_dir(spark, name))
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+stream_dedupe_order_requests = _stream("stream_dedupe_order_requests")
+stream_low_stock_alerts = _stream("stream_low_stock_alerts")
+stream_hourly_demand = _stream("stream_hourly_demand")
+stream_category_sales = _stream("stream_category_sales")
+stream_status_updates = _stream("stream_status_updates")
+stream_order_totals = _stream("stream_order_totals")
+stream_place_orders = _stream("stream_place_orders")
+stream_ingest_order_items = _stream("stream_ingest_order_items")

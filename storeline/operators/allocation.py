@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from storeline.operators.dedupe import first_copies
 from storeline.operators.fold import ordered_stock_fold
-from storeline.operators.ids import next_id, number_consecutively, time_bucket
+from storeline.operators.ids import id_bucket, next_id, number_consecutively, time_bucket
 from storeline.schema import MONEY, PERCENT
 
 
-def _order() -> list[Column]:
-    """Decision order: request_ts, then request_id."""
-    return [F.col("request_ts"), F.col("request_id")]
+def _order(by_arrival: bool = False) -> list[Column]:
+    """Decision order: request_ts then request_id, or request_id alone (arrival order)."""
+    return [F.col("request_id")] if by_arrival else [F.col("request_ts"), F.col("request_id")]
+
+
+def _bucket(by_arrival: bool) -> Column:
+    return id_bucket(F.col("request_id")) if by_arrival else time_bucket(F.col("request_ts"))
 
 
 def decide_order_requests(order_requests: DataFrame, products: DataFrame, customers: DataFrame,
-                          chunk_seconds: int = 3600) -> DataFrame:
+                          chunk_seconds: int = 3600, by_arrival: bool = False) -> DataFrame:
     """Outcome per distinct request, deciding requests in (request_ts, request_id) order.
 
     First that applies: product_unavailable (unknown, not active or no
@@ -27,7 +31,8 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
     placed. A refusal uses no stock. Requests that can be settled without the
     running stock are settled by joins; only the rest enter the ordered fold.
     A request above the product's starting stock can never be placed, so it
-    is refused before the fold.
+    is refused before the fold. ``by_arrival`` decides in request_id order
+    instead, as a stream does.
     Adds ``price``, ``product_name``, ``total_amount`` and ``stock_after``.
     """
     prods = products.select("product_id", "product_name", "price", "stock_qty",
@@ -44,8 +49,13 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
     d = d.withColumn("outcome", pre).drop("_active", "_pknown", "_cknown")
     settled = d.where(c("outcome").isNotNull()).withColumn("stock_after", F.lit(None).cast("int"))
     stocks = products.where(c("stock_qty").isNotNull()).select("product_id", c("stock_qty").alias("stock"))
-    folded = ordered_stock_fold(d.where(c("outcome").isNull()), stocks, key="product_id",
-                                amount="quantity", chunk_seconds=chunk_seconds)
+    if by_arrival:
+        folded = ordered_stock_fold(d.where(c("outcome").isNull()), stocks, key="product_id",
+                                    amount="quantity", ts="request_id",
+                                    chunk=id_bucket(c("request_id"), 4096))
+    else:
+        folded = ordered_stock_fold(d.where(c("outcome").isNull()), stocks, key="product_id",
+                                    amount="quantity", chunk_seconds=chunk_seconds)
     folded = (folded.withColumn("outcome", F.when(c("accepted"), "placed").otherwise("insufficient_stock"))
               .drop("accepted"))
     return (settled.unionByName(folded)
@@ -54,14 +64,14 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
 
 
 def number_placed_orders(decisions: DataFrame, first_order_id: Column | int,
-                         first_item_id: Column | int) -> DataFrame:
+                         first_item_id: Column | int, by_arrival: bool = False) -> DataFrame:
     """Give placed requests consecutive order ids (and line ids) in decision order.
 
     Other outcomes get NULL ids. Numbering is bucketed by request hour, so no
     single task numbers the whole batch.
     """
     placed = decisions.where(F.col("outcome") == "placed")
-    numbered = number_consecutively(placed, "_rank", _order(), time_bucket(F.col("request_ts")), 0)
+    numbered = number_consecutively(placed, "_rank", _order(by_arrival), _bucket(by_arrival), 0)
     first_order = first_order_id if isinstance(first_order_id, Column) else F.lit(first_order_id)
     first_item = first_item_id if isinstance(first_item_id, Column) else F.lit(first_item_id)
     numbered = (numbered.withColumn("new_order_id", (first_order + F.col("_rank")).cast("long"))

@@ -35,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from storeline.operators.ids import time_bucket
 
@@ -133,9 +133,13 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: str,
                        ts: str = "request_ts", rid: str = "request_id",
-                       chunk_seconds: int = 3600) -> DataFrame:
+                       chunk_seconds: int = 3600, chunk: Column | None = None) -> DataFrame:
     """Decide each event against its key's remaining stock in (ts, rid) order.
 
+    Chunks are time slots of ``chunk_seconds`` on ``ts`` unless ``chunk`` gives
+    another column that never decreases along the order (for arrival order,
+    an id range).
+
     ``events`` needs ``key``, ``ts``, ``rid`` and a non-NULL integer ``amount``;
     ``stocks`` gives each key's non-NULL starting stock as column ``stock``.
     Events whose key has no stock row are dropped, so the caller classifies
@@ -147,7 +151,8 @@ def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: s
             .withColumn("_ts", F.col(ts))
             .withColumn("_rid", F.col(rid))
             .withColumn("_amount", F.col(amount).cast("long"))
-            .withColumn("_chunk", time_bucket(F.col(ts), chunk_seconds).cast("long")))
+            .withColumn("_chunk", (chunk if chunk is not None
+                                   else time_bucket(F.col(ts), chunk_seconds)).cast("long")))
     start = stocks.select(F.col(key).cast("long").alias("_key"),
                           F.col("stock").cast("long").alias("_stock"))
     # The most stock a key can hold: its start plus everything added back.
@@ -159,11 +164,11 @@ def ordered_stock_fold(events: DataFrame, stocks: DataFrame, key: str, amount: s
     # Cluster once by (key, chunk): the window, the tabulation and the replay
     # join all reuse this exchange. Each chunk's table covers start stocks up
     # to min(its positive demand, cap).
-    chunk = Window.partitionBy("_key", "_chunk")
+    per_chunk = Window.partitionBy("_key", "_chunk")
     clustered = (base.join(cap.select("_key", "_cap", "_lo"), "_key")
                  .repartition("_key", "_chunk")
                  .withColumn("_dom", F.least(
-                     F.sum(F.greatest(F.col("_amount"), F.lit(0))).over(chunk), F.col("_cap")))
+                     F.sum(F.greatest(F.col("_amount"), F.lit(0))).over(per_chunk), F.col("_cap")))
                  .drop("_cap"))
     order = ["_key", "_chunk", "_ts", "_rid"]
 

@@ -13,12 +13,13 @@ def _rows(con, sql):
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
-def place_orders(data_dir: str) -> dict[int, tuple]:
+def place_orders(data_dir: str, by_arrival: bool = False) -> dict[int, tuple]:
     con = duck(data_dir)
     products = {r["product_id"]: r for r in _rows(con, "SELECT * FROM products")}
     customers = {r["customer_id"] for r in _rows(con, "SELECT customer_id FROM customers")}
     next_order = _rows(con, "SELECT coalesce(max(order_id), 0) + 1 AS n FROM shop_orders")[0]["n"]
-    reqs = _rows(con, "SELECT DISTINCT * FROM order_requests ORDER BY request_ts, request_id")
+    order = "request_id" if by_arrival else "request_ts, request_id"
+    reqs = _rows(con, f"SELECT DISTINCT * FROM order_requests ORDER BY {order}")
     stock = {pid: p["stock_qty"] for pid, p in products.items()}
     out = {}
     for r in reqs:
