@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from storeline.operators import (affinity, customers as customer_ops, hierarchy, pricing, quality,
                                  reports, reviews as review_ops, sales)
 from storeline.operators.feeds import late_arrivals as late_arrival_rows
+from storeline.learning import models
+from storeline.operators import sketches
 from storeline.plans import store_changes
 from storeline.streaming import continuous
 from storeline.session import work_dir
@@ -256,3 +258,45 @@ stream_status_updates = _stream("stream_status_updates")
 stream_order_totals = _stream("stream_order_totals")
 stream_place_orders = _stream("stream_place_orders")
 stream_ingest_order_items = _stream("stream_ingest_order_items")
+
+
+# Approximate analytics ----------------------------------------------------------
+
+def approx_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_buyers_per_product(_t(spark, data_dir, "order_items"),
+                                              _t(spark, data_dir, "shop_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(_t(spark, data_dir, "shop_orders"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(_t(spark, data_dir, "order_items"))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_daily_distinct_customers(_t(spark, data_dir, "shop_orders"))
+
+
+# Learned models -------------------------------------------------------------------
+
+def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.review_rating_model(_t(spark, data_dir, "reviews"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return models.customer_segments(s.customers, s.shop_orders, s.order_items, s.reviews)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    neighbours = affinity.similar_products(s.order_items, s.shop_orders)
+    return models.product_recommendations(s.shop_orders, s.order_items, s.products, s.reviews,
+                                          neighbours)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return models.demand_forecast(s.shop_orders, s.order_items, s.products)
