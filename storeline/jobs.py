@@ -16,7 +16,7 @@ from storeline.operators import (affinity, customers as customer_ops, hierarchy,
 from storeline.operators.feeds import late_arrivals as late_arrival_rows
 from storeline.learning import models
 from storeline.operators import sketches
-from storeline.plans import store_changes
+from storeline.plans import apply_all, sql_interface as sql_surface, store_changes
 from storeline.streaming import continuous
 from storeline.session import work_dir
 from storeline.sources.tables import read_store, read_table
@@ -300,3 +300,13 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_store(spark, data_dir)
     return models.demand_forecast(s.shop_orders, s.order_items, s.products)
+
+
+# Whole-store jobs -------------------------------------------------------------------
+
+apply_all_requests = _change("apply_all_requests", apply_all.apply_all_requests)
+stock_reconciliation = _change("stock_reconciliation", apply_all.stock_reconciliation)
+
+
+def sql_interface(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sql_surface.sql_interface(spark, read_store(spark, data_dir))

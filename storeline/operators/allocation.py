@@ -21,6 +21,35 @@ def _bucket(by_arrival: bool) -> Column:
     return id_bucket(F.col("request_id")) if by_arrival else time_bucket(F.col("request_ts"))
 
 
+def classify_order_requests(order_requests: DataFrame, products: DataFrame,
+                            customers: DataFrame) -> DataFrame:
+    """Settle what needs no running stock: one row per distinct request.
+
+    ``outcome`` is product_unavailable (unknown, not active or no price),
+    invalid_quantity (NULL or <= 0) or unknown_customer, first that applies,
+    and NULL for requests that still need a stock decision. Adds the
+    product's ``product_name``, ``price`` and ``stock_qty``.
+    """
+    prods = products.select("product_id", "product_name", "price", "stock_qty",
+                            F.col("is_active").alias("_active"), F.lit(True).alias("_pknown"))
+    custs = customers.select("customer_id", F.lit(True).alias("_cknown")).distinct()
+    d = (first_copies(order_requests).join(prods, "product_id", "left")
+         .join(custs, "customer_id", "left"))
+    c = F.col
+    pre = (F.when(c("product_id").isNull() | c("_pknown").isNull()
+                  | ~F.coalesce(c("_active"), F.lit(False)) | c("price").isNull(), "product_unavailable")
+           .when(c("quantity").isNull() | (c("quantity") <= 0), "invalid_quantity")
+           .when(c("customer_id").isNull() | c("_cknown").isNull(), "unknown_customer"))
+    return d.withColumn("outcome", pre).drop("_active", "_pknown", "_cknown")
+
+
+def with_order_total(decisions: DataFrame) -> DataFrame:
+    """total_amount = price x quantity for placed requests, else NULL."""
+    return decisions.withColumn("total_amount", F.when(
+        F.col("outcome") == "placed",
+        (F.col("price") * F.col("quantity").cast("decimal(10,0)")).cast(MONEY)))
+
+
 def decide_order_requests(order_requests: DataFrame, products: DataFrame, customers: DataFrame,
                           chunk_seconds: int = 3600, by_arrival: bool = False) -> DataFrame:
     """Outcome per distinct request, deciding requests in (request_ts, request_id) order.
@@ -35,18 +64,11 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
     instead, as a stream does.
     Adds ``price``, ``product_name``, ``total_amount`` and ``stock_after``.
     """
-    prods = products.select("product_id", "product_name", "price", "stock_qty",
-                            F.col("is_active").alias("_active"), F.lit(True).alias("_pknown"))
-    custs = customers.select("customer_id", F.lit(True).alias("_cknown")).distinct()
-    d = (first_copies(order_requests).join(prods, "product_id", "left")
-         .join(custs, "customer_id", "left"))
     c = F.col
-    pre = (F.when(c("product_id").isNull() | c("_pknown").isNull()
-                  | ~F.coalesce(c("_active"), F.lit(False)) | c("price").isNull(), "product_unavailable")
-           .when(c("quantity").isNull() | (c("quantity") <= 0), "invalid_quantity")
-           .when(c("customer_id").isNull() | c("_cknown").isNull(), "unknown_customer")
-           .when(c("stock_qty").isNull() | (c("quantity") > c("stock_qty")), "insufficient_stock"))
-    d = d.withColumn("outcome", pre).drop("_active", "_pknown", "_cknown")
+    d = classify_order_requests(order_requests, products, customers)
+    d = d.withColumn("outcome", F.when(
+        c("outcome").isNull() & (c("stock_qty").isNull() | (c("quantity") > c("stock_qty"))),
+        "insufficient_stock").otherwise(c("outcome")))
     settled = d.where(c("outcome").isNotNull()).withColumn("stock_after", F.lit(None).cast("int"))
     stocks = products.where(c("stock_qty").isNotNull()).select("product_id", c("stock_qty").alias("stock"))
     if by_arrival:
@@ -58,9 +80,7 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
                                     amount="quantity", chunk_seconds=chunk_seconds)
     folded = (folded.withColumn("outcome", F.when(c("accepted"), "placed").otherwise("insufficient_stock"))
               .drop("accepted"))
-    return (settled.unionByName(folded)
-            .withColumn("total_amount", F.when(c("outcome") == "placed",
-                                               (c("price") * c("quantity").cast("decimal(10,0)")).cast(MONEY))))
+    return with_order_total(settled.unionByName(folded))
 
 
 def number_placed_orders(decisions: DataFrame, first_order_id: Column | int,

@@ -59,3 +59,35 @@ def deduct_stock(data_dir: str) -> dict[int, tuple]:
             stock[pid] -= v
             out[r["request_id"]] = ("deducted", stock[pid])
     return out
+
+
+def stock_timeline(data_dir: str) -> dict[int, tuple]:
+    """Placements and stock settings merged per product in (request_ts, request_id) order."""
+    con = duck(data_dir)
+    products = {r["product_id"]: r for r in _rows(con, "SELECT * FROM products")}
+    customers = {r["customer_id"] for r in _rows(con, "SELECT customer_id FROM customers")}
+    events = ([("order", r) for r in _rows(con, "SELECT DISTINCT * FROM order_requests")]
+              + [("set", r) for r in _rows(con, "SELECT DISTINCT * FROM stock_changes")])
+    events.sort(key=lambda e: (e[1]["request_ts"], e[0] == "order", e[1]["request_id"]))
+    stock = {pid: p["stock_qty"] for pid, p in products.items()}
+    out = {}
+    for kind, r in events:
+        pid = r["product_id"]
+        if kind == "set":
+            if pid in products and r["value"] is not None and r["value"] >= 0:
+                stock[pid] = r["value"]
+            continue
+        p = products.get(pid)
+        q = r["quantity"]
+        if p is None or p["is_active"] is not True or p["price"] is None:
+            out[r["request_id"]] = ("product_unavailable", None)
+        elif q is None or q <= 0:
+            out[r["request_id"]] = ("invalid_quantity", None)
+        elif r["customer_id"] is None or r["customer_id"] not in customers:
+            out[r["request_id"]] = ("unknown_customer", None)
+        elif stock[pid] is None or q > stock[pid]:
+            out[r["request_id"]] = ("insufficient_stock", None)
+        else:
+            stock[pid] -= q
+            out[r["request_id"]] = ("placed", stock[pid])
+    return out
