@@ -217,3 +217,23 @@ def validate_item_batch(incoming_items: DataFrame, shop_orders: DataFrame,
     """One row per distinct incoming request: its violations and whether it may be inserted."""
     return item_violations(first_copies(incoming_items), shop_orders, products) \
         .select("request_id", "violations", "valid")
+
+
+def table_violations(store: Store, table: str) -> DataFrame:
+    """Every violation of one table's rules: NOT NULL, lengths, row rules, unique keys, parents."""
+    df = store.table(table)
+    parts = [not_null_violations(table, df)]
+    if table in MAX_LENGTHS:
+        parts.append(_flagged(table, df, [(f"too_long:{c}", utf16_length(F.col(c)) > n)
+                                          for c, n in MAX_LENGTHS[table].items()]))
+    if table in row_rules():
+        parts.append(_flagged(table, df, row_rules()[table]))
+    parts.append(_shared_key_rows(table, df, PRIMARY_KEYS[table], F.col(PRIMARY_KEYS[table])))
+    parts += [_shared_key_rows(table, df, c, fold_key(F.col(c))) for c in UNIQUE_TEXT_KEYS.get(table, [])]
+    for child, column, parent in FOREIGN_KEYS:
+        if child == table:
+            keys = store.table(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
+            parts.append(df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+                         .select(F.lit(child).alias("table_name"), F.col(PRIMARY_KEYS[child]).alias("row_id"),
+                                 F.lit(f"fk:{column}").alias("rule")))
+    return _union(parts)
