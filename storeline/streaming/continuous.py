@@ -57,18 +57,18 @@ def stream_low_stock_alerts(spark: SparkSession, feed_dir: str, data_dir: str, o
     return spark.read.schema(alerts.schema).parquet(f"{out_dir}/alerts")
 
 
-def _run_upserting(aggregated: DataFrame, keys: list[str], out_dir: str, finish=None) -> EpochTable:
-    """Run an update-mode aggregation, upserting each micro-batch's changed groups."""
-    spark = aggregated.sparkSession
-    table = EpochTable(spark, f"{out_dir}/result", aggregated.schema, "versions")
-
-    def write_batch(batch: DataFrame, epoch: int) -> None:
-        rows = finish(batch, epoch) if finish else batch
-        table.write(upsert(table.before(epoch), rows, keys), epoch)
+def _run_upserting(aggregated: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
+    """Run an update-mode aggregation; each micro-batch appends the groups it changed.
 
-    run_available(aggregated.writeStream.outputMode("update").foreachBatch(write_batch),
+    Update mode emits a changed group's new absolute value, so the result is
+    the newest row per key, and a replayed batch rewrites the same rows.
+    """
+    spark = aggregated.sparkSession
+    table = EpochTable(spark, f"{out_dir}/result", aggregated.schema, "parts")
+    run_available(aggregated.writeStream.outputMode("update")
+                  .foreachBatch(lambda batch, epoch: table.write(batch, epoch)),
                   f"{out_dir}/checkpoint")
-    return table
+    return table.latest(keys)
 
 
 def stream_hourly_demand(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
@@ -82,7 +82,7 @@ def stream_hourly_demand(spark: SparkSession, feed_dir: str, data_dir: str, out_
               .groupBy("product_id", F.date_trunc("hour", "request_ts").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units")))
-    return _run_upserting(counts, ["product_id", "hour_start"], out_dir).current()
+    return _run_upserting(counts, ["product_id", "hour_start"], out_dir)
 
 
 def stream_category_sales(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
@@ -96,7 +96,7 @@ def stream_category_sales(spark: SparkSession, feed_dir: str, data_dir: str, out
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount"))),
                             F.lit(0)).cast("decimal(38,6)").alias("amount")))
-    return _run_upserting(sums, ["category_id"], out_dir).current()
+    return _run_upserting(sums, ["category_id"], out_dir)
 
 
 def stream_status_updates(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
@@ -110,7 +110,7 @@ def stream_status_updates(spark: SparkSession, feed_dir: str, data_dir: str, out
               .agg(F.max(F.struct("request_ts", "request_id", "new_status")).alias("_last"))
               .select("order_id", F.col("_last.new_status").alias("status"),
                       F.col("_last.request_id").alias("last_request_id")))
-    return _run_upserting(latest, ["order_id"], out_dir).current()
+    return _run_upserting(latest, ["order_id"], out_dir)
 
 
 def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
@@ -142,14 +142,14 @@ def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_d
 
     result_schema = T.StructType([T.StructField("order_id", T.LongType()),
                                   T.StructField("total_amount", MONEY)])
-    table = EpochTable(spark, f"{out_dir}/result", result_schema, "versions")
+    table = EpochTable(spark, f"{out_dir}/result", result_schema, "parts")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        table.write(upsert(table.before(epoch), finish(batch, epoch), ["order_id"]), epoch)
+        table.write(finish(batch, epoch), epoch)
 
     run_available(new_sums.writeStream.outputMode("update").foreachBatch(write_batch),
                   f"{out_dir}/checkpoint")
-    return table.current()
+    return table.latest(["order_id"])
 
 
 _COUNTERS = T.StructType([T.StructField("placed", T.LongType()), T.StructField("alerts", T.LongType()),
@@ -254,7 +254,7 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
     decisions = EpochTable(spark, f"{out_dir}/decisions", decision_schema, "parts")
     totals_schema = T.StructType([T.StructField("order_id", T.LongType()),
                                   T.StructField("total_amount", MONEY)])
-    totals = EpochTable(spark, f"{out_dir}/totals", totals_schema, "versions")
+    totals = EpochTable(spark, f"{out_dir}/totals", totals_schema, "parts")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         done = _counters(counters, epoch).first()
@@ -272,16 +272,15 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
         touched = new.select("order_id").distinct()
         lines = (distinct_lines(items, cluster_by="order_id")
                  .unionByName(all_new).join(touched, "order_id", "left_semi"))
-        totals.write(upsert(totals.before(epoch), changes.order_line_totals(lines)
-                            .select("order_id", F.col("computed_total").cast(MONEY).alias("total_amount")),
-                            ["order_id"]), epoch)
+        totals.write(changes.order_line_totals(lines)
+                     .select("order_id", F.col("computed_total").cast(MONEY).alias("total_amount")), epoch)
         counters.write(spark.createDataFrame(
             [(0, 0, done.lines + new.count())], _COUNTERS), epoch)
 
     stream = _feed(spark, feed_dir, "incoming_items", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
     return (decisions.current()
-            .join(totals.current().withColumnRenamed("total_amount", "_total"), "order_id", "left")
+            .join(totals.latest(["order_id"]).withColumnRenamed("total_amount", "_total"), "order_id", "left")
             .select("request_id", "outcome", "order_item_id",
                     F.when(F.col("outcome") == "added", F.col("_total")).alias("order_total")))
 

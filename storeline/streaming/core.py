@@ -11,7 +11,7 @@ written by an earlier epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storeline.schema import FEED_SCHEMAS
@@ -51,8 +51,9 @@ class EpochTable:
     """A table written once per micro-batch under ``<path>/epoch=<n>``.
 
     ``mode="versions"``: each epoch holds the whole current table, and
-    readers take the newest complete one. ``mode="parts"``: each epoch holds
-    that batch's rows, and readers take the union of all complete epochs.
+    readers take the newest complete one (for small state read by every
+    batch). ``mode="parts"``: each epoch holds that batch's rows; readers take
+    the union of all complete epochs, or with ``latest`` the newest row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema, mode: str = "versions"):
@@ -89,6 +90,24 @@ class EpochTable:
     def current(self) -> DataFrame:
         return self.before(1 << 62)
 
+    def latest(self, keys: list[str]) -> DataFrame:
+        """For a table of parts holding changed rows: the newest row of each key.
+
+        Merge-on-read: a micro-batch writes only the rows it changed, so its
+        cost follows the batch, not the table; the epoch folders are read with
+        partition discovery and pruned to the complete ones.
+        """
+        epochs = self._complete_epochs()
+        if not epochs:
+            return self.spark.createDataFrame([], self.schema)
+        fields = [f.name for f in self.schema.fields]
+        with_epoch = T.StructType(list(self.schema.fields) + [T.StructField("epoch", T.LongType())])
+        rows = (self.spark.read.schema(with_epoch).parquet(self.path)
+                .where(F.col("epoch").isin(epochs)))
+        newest = F.max_by(F.struct(*[c for c in fields if c not in keys]), F.col("epoch"))
+        return (rows.groupBy(*keys).agg(newest.alias("_row"))
+                .select(*keys, "_row.*").select(*fields))
+
     def write(self, df: DataFrame, epoch: int) -> DataFrame:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
             .parquet(self._epoch_path(epoch))
