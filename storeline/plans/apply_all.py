@@ -116,6 +116,7 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         "status_updates", "stock_changes", "incoming_items", "removal_requests"]}
     placements, settings = stock_timeline(t["order_requests"], t["stock_changes"], t["products"],
                                           t["customers"])
+    placements = materialize(placements, f"{out_dir}/decisions/order_requests_decided")
     placements = materialize(
         allocation.number_placed_orders(placements, next_id(t["shop_orders"], "order_id"),
                                         next_id(t["order_items"], "order_item_id")),

@@ -103,11 +103,17 @@ def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def place_orders_decisions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Decide and number the order requests once, written to ``out_dir/decisions``."""
-    return materialize(allocation.place_orders(
+    """Decide and number the order requests once, written to ``out_dir/decisions``.
+
+    The decisions are written before numbering, because numbering reads them
+    twice (bucket counts, then the numbered rows) and the fold should run once.
+    """
+    decided = materialize(allocation.decide_order_requests(
         _t(spark, data_dir, "order_requests"), _t(spark, data_dir, "products"),
-        _t(spark, data_dir, "customers"), _t(spark, data_dir, "shop_orders"),
-        _t(spark, data_dir, "order_items")), f"{out_dir}/decisions")
+        _t(spark, data_dir, "customers")), f"{out_dir}/decided")
+    return materialize(allocation.number_placed_orders(
+        decided, next_id(_t(spark, data_dir, "shop_orders"), "order_id"),
+        next_id(_t(spark, data_dir, "order_items"), "order_item_id")), f"{out_dir}/decisions")
 
 
 def place_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Change jobs: outcomes against reference SQL or a plain-Python loop, and the written tables."""
+"""Change jobs: outcomes against SQL run by DuckDB or a plain-Python loop, and the written tables."""
 
 import os
 
@@ -29,7 +29,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     d = sf_dir(folder)
     assert_same(job(spark, d), duck(d), sql)
 
