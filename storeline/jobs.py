@@ -310,3 +310,10 @@ stock_reconciliation = _change("stock_reconciliation", apply_all.stock_reconcili
 
 def sql_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_surface.sql_interface(spark, read_store(spark, data_dir))
+
+
+# Added analytics -----------------------------------------------------------------------
+
+def stock_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_store(spark, data_dir)
+    return sales.stock_reorder_suggestions(s.products, s.order_items, s.shop_orders)

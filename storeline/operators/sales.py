@@ -219,3 +219,31 @@ SELECT month, booked, lag(booked, 1) OVER w AS prev_month, lag(booked, 12) OVER
        (booked - lag(booked, 12) OVER w)::DECIMAL(38,2) AS yoy_change
 FROM b WINDOW w AS (ORDER BY month)
 """
+
+
+def stock_reorder_suggestions(products: DataFrame, order_items: DataFrame, shop_orders: DataFrame,
+                              window_end: dt.date = dt.date(2026, 12, 1), days: int = 28,
+                              cover_target_days: int = 28, lead_days: int = 7) -> DataFrame:
+    """Active products whose stock will not last the supplier lead time, with a reorder quantity.
+
+    At the recent sales rate (units over the ``days`` before ``window_end``),
+    a product needs reordering when its stock covers fewer than ``lead_days``.
+    reorder_qty brings stock up to ``cover_target_days`` of sales after the lead
+    time: ceil(rate x (lead_days + cover_target_days)) - stock, at least 1.
+    """
+    cover = stock_cover_days(products, order_items, shop_orders, window_end, days)
+    active = products.where(F.coalesce(F.col("is_active"), F.lit(False))).select("product_id")
+    need = F.ceil(F.col("units_28d") * F.lit(float(lead_days + cover_target_days)) / F.lit(float(days)))
+    return (cover.join(active, "product_id", "left_semi")
+            .where(F.col("cover_days").isNotNull() & (F.col("cover_days") < lead_days))
+            .select("product_id", "stock_qty", "units_28d", "cover_days",
+                    F.greatest(need - F.col("stock_qty"), F.lit(1)).cast("long").alias("reorder_qty")))
+
+
+STOCK_REORDER_SUGGESTIONS_SQL = """
+WITH c AS (""" + STOCK_COVER_DAYS_SQL + """)
+SELECT c.product_id, c.stock_qty, c.units_28d, c.cover_days,
+       greatest(ceil(c.units_28d * 35.0 / 28.0) - c.stock_qty, 1)::BIGINT AS reorder_qty
+FROM c JOIN products p ON p.product_id = c.product_id
+WHERE p.is_active AND c.cover_days IS NOT NULL AND c.cover_days < 7
+"""
