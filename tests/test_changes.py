@@ -127,3 +127,46 @@ def test_load_store_snapshot_copies_and_rejects_bad_columns(spark, tmp_path):
     read_table(spark, d, "order_items").drop("discount").write.parquet(str(bad / "order_items.parquet"))
     with pytest.raises(ValueError):
         store_changes.load_store_snapshot(spark, str(bad), work_dir(spark, "test-bad"))
+
+
+def test_refresh_customer_summary_equals_summary_over_placed_orders(spark):
+    from storeline.operators import reports
+    d = sf_dir("odd")
+    out = work_dir(spark, "test-refresh")
+    merged = store_changes.refresh_customer_summary(spark, d, out)
+    placed = allocation.placed_orders(spark.read.parquet(f"{out}/decisions"))
+    orders = read_table(spark, d, "shop_orders").unionByName(placed)
+    expected = reports.customer_order_summary(read_table(spark, d, "customers"), orders)
+    assert sorted(merged.collect()) == sorted(expected.collect())
+
+
+def test_request_outcome_summary_equals_loop(spark):
+    import collections
+    d = sf_dir("odd")
+    got = {(r.request_day, r.outcome): (r.requests, r.units, r.revenue)
+           for r in jobs.request_outcome_summary(spark, d).collect()}
+    want = bruteforce.place_orders(d)
+    con = duck(d)
+    reqs = {r[0]: (r[1].date(), r[2]) for r in con.execute(
+        "SELECT DISTINCT request_id, request_ts, quantity FROM order_requests").fetchall()}
+    agg = collections.defaultdict(lambda: [0, 0, 0])
+    for rid, (outcome, _, total, _) in want.items():
+        day, qty = reqs[rid]
+        cell = agg[(day, outcome)]
+        cell[0] += 1
+        if outcome == "placed":
+            cell[1] += qty
+            cell[2] += total
+    assert got == {k: (v[0], v[1], v[2]) for k, v in agg.items()}
+
+
+def test_snapshot_round_trip_is_exact(spark):
+    d = sf_dir("odd")
+    out = work_dir(spark, "test-snapshot")
+    store_changes.load_store_snapshot(spark, d, out)
+    for name in ["categories", "customers", "products", "shop_orders", "order_items", "reviews"]:
+        before = read_table(spark, d, name)
+        after = spark.read.parquet(f"{out}/{name}")
+        assert after.schema == before.schema
+        assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert spark.read.parquet(f"{out}/stock_alerts").count() == 0

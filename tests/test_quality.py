@@ -13,6 +13,7 @@ CASES = [
     (jobs.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (jobs.validate_item_batch, quality.VALIDATE_ITEM_BATCH_SQL),
+    (jobs.validate_store, quality.VALIDATE_STORE_SQL),
 ]
 
 
