@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def time_bucket(ts: Column, seconds: int = 3600) -> Column:
-    """Bucket number of a timestamp: whole periods of ``seconds`` since the epoch."""
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / (seconds * 1_000_000))
+    """Bucket number of a timestamp: whole periods of ``seconds`` since 1970-01-01.
+
+    Counted on the timestamp's own wall clock, so the buckets of a timestamp
+    without zone do not move with the session time zone or its DST changes.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.floor(F.timestamp_diff("SECOND", epoch, ts) / seconds)
 
 
 def id_bucket(id_col: Column, width: int = 1 << 16) -> Column:

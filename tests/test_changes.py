@@ -170,3 +170,18 @@ def test_snapshot_round_trip_is_exact(spark):
         assert after.schema == before.schema
         assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert spark.read.parquet(f"{out}/stock_alerts").count() == 0
+
+
+def test_place_orders_independent_of_session_time_zone(spark):
+    d = sf_dir("odd")
+    t = lambda n: read_table(spark, d, n)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = allocation.placement_outcomes(allocation.place_orders(
+            t("order_requests"), t("products"), t("customers"), t("shop_orders"),
+            t("order_items"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = bruteforce.place_orders(d)
+    assert {r.request_id: (r.outcome, r.new_order_id, r.total_amount, r.stock_after) for r in got} == want
