@@ -134,16 +134,24 @@ FROM lines GROUP BY order_id
 
 # Order status -------------------------------------------------------------------
 
-def decide_status_updates(status_updates: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Outcome per distinct request: invalid_status, order_not_found or updated."""
-    known = shop_orders.select("order_id", F.lit(True).alias("_known")).distinct()
+def decide_status_updates(status_updates: DataFrame, shop_orders: DataFrame,
+                          known_from: str | None = None) -> DataFrame:
+    """Outcome per distinct request: invalid_status, order_not_found or updated.
+
+    With ``known_from``, a column of shop_orders holding the time an order
+    came into being (NULL for orders that always existed), an update stamped
+    before that time does not find the order.
+    """
+    since = F.col(known_from) if known_from else F.lit(None).cast("timestamp_ntz")
+    known = shop_orders.select("order_id", F.lit(True).alias("_known"), since.alias("_since"))
     d = first_copies(status_updates).join(known, "order_id", "left")
+    found = F.col("_known").isNotNull() & (F.col("_since").isNull() | (F.col("_since") <= F.col("request_ts")))
     outcome = (F.when(F.col("new_status").isNull() | ~is_valid_status(F.col("new_status")),
                       "invalid_status")
-               .when(F.col("order_id").isNull() | F.col("_known").isNull(), "order_not_found")
+               .when(F.col("order_id").isNull() | ~found, "order_not_found")
                .otherwise("updated"))
     return (d.withColumn("outcome", outcome).withColumn("success", F.col("outcome") == "updated")
-            .drop("_known"))
+            .drop("_known", "_since"))
 
 
 def apply_status_updates(decisions: DataFrame, shop_orders: DataFrame) -> DataFrame:

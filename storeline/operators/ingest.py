@@ -13,14 +13,15 @@ LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_pri
 
 
 def decide_incoming_lines(incoming_items: DataFrame, shop_orders: DataFrame, products: DataFrame,
-                          first_item_id: Column | int) -> DataFrame:
+                          first_item_id: Column | int, known_from: str | None = None) -> DataFrame:
     """Each distinct incoming request checked, and accepted ones numbered in arrival order.
 
     Adds ``violations``, ``valid``, ``outcome`` (added or rejected) and
     ``order_item_id`` (consecutive from ``first_item_id`` in request_id order,
     NULL when rejected). Numbering is bucketed by request id range.
+    ``known_from`` is passed on to ``item_violations``.
     """
-    checked = item_violations(first_copies(incoming_items), shop_orders, products)
+    checked = item_violations(first_copies(incoming_items), shop_orders, products, known_from)
     added = number_consecutively(checked.where(F.col("valid")), "order_item_id",
                                  [F.col("request_id")], id_bucket(F.col("request_id")),
                                  first_item_id).withColumn("outcome", F.lit("added"))

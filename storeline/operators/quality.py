@@ -167,16 +167,27 @@ VALIDATE_STORE_SQL = "\nUNION\n".join(
                        CHECK_UNIQUE_KEYS_SQL, CHECK_FOREIGN_KEYS_SQL])
 
 
-def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
+def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFrame,
+                    known_from: str | None = None) -> DataFrame:
     """Incoming order lines with the sorted list of line rules each breaks.
 
     Adds ``violations`` (array<string>, sorted, no repeats) and ``valid``.
     A NULL discount passes; inactive products and cancelled orders pass.
+    With ``known_from`` (a shop_orders column: when the order came into
+    being, NULL for orders that always existed), a line stamped before its
+    order existed breaks the order link.
     """
-    orders = shop_orders.select("order_id", F.lit(True).alias("_order_known")).distinct()
-    prods = products.select("product_id", F.lit(True).alias("_product_known")).distinct()
     c = F.col
-    checked = items.join(orders, "order_id", "left").join(prods, "product_id", "left")
+    orders = shop_orders.select("order_id", F.lit(True).alias("_order_known"),
+                                (c(known_from) if known_from else F.lit(None).cast("timestamp_ntz"))
+                                .alias("_since")).distinct()
+    prods = products.select("product_id", F.lit(True).alias("_product_known")).distinct()
+    found = c("_order_known")
+    if known_from:
+        found = found & (c("_since").isNull() | (c("_since") <= c("request_ts")))
+    checked = (items.join(orders, "order_id", "left").join(prods, "product_id", "left")
+               .withColumn("_order_known", F.when(found, F.lit(True)))
+               .drop("_since"))
     names = F.array(
         F.when(c("order_id").isNull(), F.lit("not_null:order_id")),
         F.when(c("product_id").isNull(), F.lit("not_null:product_id")),

@@ -9,10 +9,11 @@ fold. Finding the latest earlier setting is an as-of lookup, done per
 (product, hour) chunk and carried across chunks over a table of one row per
 chunk, so a hot product never sits in one task.
 
-Then, in this order, status updates apply to the orders (including those
-just placed), incoming lines are inserted (also into new orders) and the
-totals of touched orders refreshed, and removal requests run last, so a
-customer who ordered in this batch cannot be deleted.
+Then status updates apply to the orders, and incoming lines are inserted
+and the totals of the orders they touch refreshed; an order placed in this
+batch exists only from its placement time, so an earlier-stamped update or
+line does not find it. Removal requests run last, so a customer who ordered
+in this batch cannot be deleted.
 """
 
 from __future__ import annotations
@@ -124,20 +125,23 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     settings = materialize(settings, f"{out_dir}/decisions/stock_changes")
     products = materialize(final_stock(t["products"], placements, settings), f"{out_dir}/products_stock")
 
-    orders = t["shop_orders"].unionByName(allocation.placed_orders(placements))
+    # Orders placed in this batch exist from their placement time on.
+    placed = allocation.placed_orders(placements)
+    orders = (t["shop_orders"].withColumn("_created", F.lit(None).cast("timestamp_ntz"))
+              .unionByName(placed.withColumn("_created", F.col("order_date"))))
     lines = t["order_items"].unionByName(allocation.placed_lines(placements))
-    statuses = materialize(changes.decide_status_updates(t["status_updates"], orders),
+    statuses = materialize(changes.decide_status_updates(t["status_updates"], orders, "_created"),
                            f"{out_dir}/decisions/status_updates")
     orders = changes.apply_status_updates(statuses, orders)
 
     incoming = materialize(ingest.decide_incoming_lines(t["incoming_items"], orders, products,
-                                                        next_id(lines, "order_item_id")),
+                                                        next_id(lines, "order_item_id"), "_created"),
                            f"{out_dir}/decisions/incoming_items")
     write_table(ingest.quarantine(incoming), f"{out_dir}/quarantine")
     added = ingest.new_lines(incoming)
     totals = changes.refreshed_totals(added, lines)
     lines = lines.unionByName(added)
-    orders = materialize(changes.with_new_totals(orders, totals), f"{out_dir}/shop_orders")
+    orders = materialize(changes.with_new_totals(orders, totals).drop("_created"), f"{out_dir}/shop_orders")
 
     deletes = materialize(changes.decide_customer_deletes(t["removal_requests"], t["customers"], orders,
                                                           t["reviews"]), f"{out_dir}/decisions/deletes")

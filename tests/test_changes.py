@@ -185,3 +185,21 @@ def test_place_orders_independent_of_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     want = bruteforce.place_orders(d)
     assert {r.request_id: (r.outcome, r.new_order_id, r.total_amount, r.stock_after) for r in got} == want
+
+
+def test_orders_exist_only_from_their_creation_time(spark):
+    """Made-up rows: order 2 is created at 10:00, order 1 always existed."""
+    import datetime as dt
+    from storeline.operators.quality import item_violations
+    t = lambda h: dt.datetime(2026, 12, 5, h)
+    orders = spark.createDataFrame([(1, None), (2, t(10))], "order_id long, _created timestamp_ntz")
+    updates = spark.createDataFrame([(1, t(9), 2, "Shipped"), (2, t(11), 2, "Shipped"), (3, t(9), 1, "Shipped")],
+                                    "request_id long, request_ts timestamp_ntz, order_id long, new_status string")
+    got = {r.request_id: r.outcome for r in changes.decide_status_updates(updates, orders, "_created").collect()}
+    assert got == {1: "order_not_found", 2: "updated", 3: "updated"}
+    products = spark.createDataFrame([(7,)], "product_id long")
+    lines = spark.createDataFrame([(1, t(9), 2, 7, 1, None, None), (2, t(12), 2, 7, 1, None, None)],
+                                  "request_id long, request_ts timestamp_ntz, order_id long, product_id long, "
+                                  "quantity int, unit_price decimal(10,2), discount decimal(5,2)")
+    checked = {r.request_id: r.violations for r in item_violations(lines, orders, products, "_created").collect()}
+    assert "fk:order_id" in checked[1] and "fk:order_id" not in checked[2]
