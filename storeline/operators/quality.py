@@ -30,8 +30,9 @@ def _flagged(table: str, df: DataFrame, flags: list[tuple[str, Column]]) -> Data
             .select(F.lit(table).alias("table_name"), "row_id", "rule"))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [p for p in parts if p is not None]).distinct()
+def _union(parts: list[DataFrame], distinct: bool = True) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+    return rows.distinct() if distinct else rows
 
 
 def not_null_violations(table: str, df: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def not_null_violations(table: str, df: DataFrame) -> DataFrame:
     return _flagged(table, df, [(f"not_null:{c}", F.col(c).isNull()) for c in cols])
 
 
-def check_not_null(store: Store) -> DataFrame:
+def check_not_null(store: Store, distinct: bool = True) -> DataFrame:
     """NULLs in required columns and keys; blank strings are not NULL."""
-    return _union([not_null_violations(t, store.table(t)) for t in ENTITY_TABLES])
+    return _union([not_null_violations(t, store.table(t)) for t in ENTITY_TABLES], distinct)
 
 
 _NOT_NULL_SQL_PART = "SELECT DISTINCT '{t}' AS table_name, {pk} AS row_id, 'not_null:{c}' AS rule FROM {t} WHERE {c} IS NULL"
@@ -50,13 +51,13 @@ CHECK_NOT_NULL_SQL = "\nUNION\n".join(
     for t in ENTITY_TABLES for c in [PRIMARY_KEYS[t]] + REQUIRED_COLUMNS[t])
 
 
-def check_type_bounds(store: Store) -> DataFrame:
+def check_type_bounds(store: Store, distinct: bool = True) -> DataFrame:
     """Text longer than its declared length, counted in UTF-16 code units."""
     parts = [_flagged(t, store.table(t),
                       [(f"too_long:{c}", utf16_length(F.col(c)) > n)
                        for c, n in MAX_LENGTHS[t].items()])
              for t in ENTITY_TABLES if t in MAX_LENGTHS]
-    return _union(parts)
+    return _union(parts, distinct)
 
 
 _LEN_SQL_PART = ("SELECT DISTINCT '{t}' AS table_name, {pk} AS row_id, 'too_long:{c}' AS rule FROM {t} "
@@ -87,8 +88,8 @@ def row_rules() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
-def check_row_rules(store: Store) -> DataFrame:
-    return _union([_flagged(t, store.table(t), rules) for t, rules in row_rules().items()])
+def check_row_rules(store: Store, distinct: bool = True) -> DataFrame:
+    return _union([_flagged(t, store.table(t), rules) for t, rules in row_rules().items()], distinct)
 
 
 CHECK_ROW_RULES_SQL = """
@@ -118,13 +119,13 @@ def _shared_key_rows(table: str, df: DataFrame, column: str, key: Column) -> Dat
             .select(F.lit(table).alias("table_name"), "row_id", F.lit(f"unique:{column}").alias("rule")))
 
 
-def check_unique_keys(store: Store) -> DataFrame:
+def check_unique_keys(store: Store, distinct: bool = True) -> DataFrame:
     """Every row sharing a primary key, email, category name or SKU with another row."""
     parts = [_shared_key_rows(t, store.table(t), PRIMARY_KEYS[t], F.col(PRIMARY_KEYS[t]))
              for t in ENTITY_TABLES]
     parts += [_shared_key_rows(t, store.table(t), c, fold_key(F.col(c)))
               for t, cols in UNIQUE_TEXT_KEYS.items() for c in cols]
-    return _union(parts)
+    return _union(parts, distinct)
 
 
 _UNIQUE_SQL_PART = """SELECT DISTINCT '{t}' AS table_name, {pk} AS row_id, 'unique:{c}' AS rule
@@ -136,7 +137,7 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION\n".join(
        for t, cols in UNIQUE_TEXT_KEYS.items() for c in cols])
 
 
-def check_foreign_keys(store: Store) -> DataFrame:
+def check_foreign_keys(store: Store, distinct: bool = True) -> DataFrame:
     """Non-NULL references to rows that do not exist, on the seven parent links."""
     parts = []
     for child, column, parent in FOREIGN_KEYS:
@@ -146,7 +147,7 @@ def check_foreign_keys(store: Store) -> DataFrame:
                      .select(F.lit(child).alias("table_name"),
                              F.col(PRIMARY_KEYS[child]).alias("row_id"),
                              F.lit(f"fk:{column}").alias("rule")))
-    return _union(parts)
+    return _union(parts, distinct)
 
 
 CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
@@ -157,9 +158,10 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
 
 
 def validate_store(store: Store) -> DataFrame:
-    """Every violation of every check over the six entity tables."""
-    return _union([check_not_null(store), check_type_bounds(store), check_row_rules(store),
-                   check_unique_keys(store), check_foreign_keys(store)])
+    """Every violation of every check over the six entity tables, de-duplicated once."""
+    return _union([check_not_null(store, False), check_type_bounds(store, False),
+                   check_row_rules(store, False), check_unique_keys(store, False),
+                   check_foreign_keys(store, False)])
 
 
 VALIDATE_STORE_SQL = "\nUNION\n".join(
