@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from storeline.operators import allocation, changes, ingest
 from storeline.operators.fold import ordered_stock_fold
-from storeline.operators.ids import next_id, number_consecutively, time_bucket
+from storeline.operators.ids import next_id, time_bucket
 from storeline.plans.writes import materialize, write_table
 from storeline.sources.tables import read_table
 
