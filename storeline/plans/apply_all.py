@@ -1,7 +1,8 @@
 """Applying every request feed to one store, and reconciling the stock it leaves.
 
 Order placements and stock settings both change a product's stock, so they
-are merged into one timeline per product in (request_ts, request_id) order.
+are merged into one timeline per product in (request_ts, request_id) order;
+a product deactivated in the batch refuses the requests stamped after it.
 A setting resets the stock, which cuts the timeline into independent
 segments: each placement is decided against the stock of its segment (the
 latest earlier setting, or the product's starting stock), with the ordered
@@ -63,15 +64,28 @@ def _latest_setting_before(events: DataFrame, settings: DataFrame, chunk_seconds
 
 
 def stock_timeline(order_requests: DataFrame, stock_changes: DataFrame, products: DataFrame,
-                   customers: DataFrame, chunk_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
+                   customers: DataFrame, chunk_seconds: int = 3600,
+                   removal_requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide placements and stock settings together, per product in time order.
 
+    With ``removal_requests``, a product deactivated in the batch refuses
+    (product_unavailable) every request stamped after its first deactivation.
     Returns (placement decisions as ``allocation.decide_order_requests`` gives
     them, setting decisions as ``changes.decide_stock_settings`` gives them).
     """
     settings = changes.decide_stock_settings(stock_changes, products)
     accepted = settings.where(F.col("outcome") == "set")
     pre = allocation.classify_order_requests(order_requests, products, customers).drop("stock_qty")
+    if removal_requests is not None:
+        off = (changes.decide_deactivations(removal_requests, customers, products)
+               .where((F.col("outcome") == "deactivated") & (F.col("target") == "product"))
+               .groupBy(F.col("target_id").alias("product_id"))
+               .agg(F.min(F.struct("request_ts", "request_id")).alias("_off")))
+        pre = (pre.join(off, "product_id", "left")
+               .withColumn("outcome", F.when(
+                   F.col("_off").isNotNull() & (F.struct("request_ts", "request_id") > F.col("_off")),
+                   "product_unavailable").otherwise(F.col("outcome")))
+               .drop("_off"))
     settled = pre.where(F.col("outcome").isNotNull()).withColumn("stock_after", F.lit(None).cast("int"))
     candidates = pre.where(F.col("outcome").isNull()).drop("outcome")
     located = _latest_setting_before(candidates, accepted, chunk_seconds)
@@ -116,7 +130,7 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         "customers", "products", "shop_orders", "order_items", "reviews", "order_requests",
         "status_updates", "stock_changes", "incoming_items", "removal_requests"]}
     placements, settings = stock_timeline(t["order_requests"], t["stock_changes"], t["products"],
-                                          t["customers"])
+                                          t["customers"], removal_requests=t["removal_requests"])
     placements = materialize(placements, f"{out_dir}/decisions/order_requests_decided")
     placements = materialize(
         allocation.number_placed_orders(placements, next_id(t["shop_orders"], "order_id"),

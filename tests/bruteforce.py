@@ -61,9 +61,19 @@ def deduct_stock(data_dir: str) -> dict[int, tuple]:
     return out
 
 
-def stock_timeline(data_dir: str) -> dict[int, tuple]:
-    """Placements and stock settings merged per product in (request_ts, request_id) order."""
+def stock_timeline(data_dir: str, with_deactivations: bool = False) -> dict[int, tuple]:
+    """Placements and stock settings merged per product in (request_ts, request_id) order.
+
+    With deactivations, a product deactivated by a removal request is unavailable after it.
+    """
     con = duck(data_dir)
+    off = {}
+    if with_deactivations:
+        for pid, ts, rid in con.execute("""
+                SELECT product_id, request_ts, request_id FROM removal_requests
+                WHERE lower(rtrim(action)) = 'deactivate_product'
+                  AND product_id IN (SELECT product_id FROM products)""").fetchall():
+            off[pid] = min(off.get(pid, (ts, rid)), (ts, rid))
     products = {r["product_id"]: r for r in _rows(con, "SELECT * FROM products")}
     customers = {r["customer_id"] for r in _rows(con, "SELECT customer_id FROM customers")}
     events = ([("order", r) for r in _rows(con, "SELECT DISTINCT * FROM order_requests")]
@@ -79,7 +89,8 @@ def stock_timeline(data_dir: str) -> dict[int, tuple]:
             continue
         p = products.get(pid)
         q = r["quantity"]
-        if p is None or p["is_active"] is not True or p["price"] is None:
+        if (p is None or p["is_active"] is not True or p["price"] is None
+                or (pid in off and (r["request_ts"], r["request_id"]) > off[pid])):
             out[r["request_id"]] = ("product_unavailable", None)
         elif q is None or q <= 0:
             out[r["request_id"]] = ("invalid_quantity", None)

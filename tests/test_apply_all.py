@@ -51,3 +51,17 @@ def test_sql_functions_equal_dataframe_jobs(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     assert {"customer_order_summary", "product_sales_performance", "order_detail_report"} <= views
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stock_timeline_with_deactivations_equals_loop(spark, folder):
+    d = sf_dir(folder)
+    t = lambda n: read_table(spark, d, n)
+    placements, _ = apply_all.stock_timeline(t("order_requests"), t("stock_changes"), t("products"),
+                                             t("customers"), removal_requests=t("removal_requests"))
+    got = {r.request_id: (r.outcome, r.stock_after)
+           for r in placements.select("request_id", "outcome", "stock_after").collect()}
+    want = bruteforce.stock_timeline(d, with_deactivations=True)
+    assert got == want
+    plain = bruteforce.stock_timeline(d)
+    assert any(want[k] != plain[k] for k in want)
