@@ -29,6 +29,25 @@ def _feed(spark, feed_dir, name, max_files):
     return read_feed_stream(spark, feed_dir, name, max_files).dropDuplicates(["request_id"])
 
 
+def _next_id(table: DataFrame, column: str) -> int:
+    """max(column) + 1, computed once when a stream starts (one number to the driver)."""
+    top = table.agg(F.max(column)).first()[0]
+    return int(top or 0) + 1
+
+
+def _stored_line_sums(items: DataFrame, path: str) -> DataFrame:
+    """Exact discounted sum of each order's stored lines, written once when a stream starts.
+
+    Micro-batches join their touched orders to this table instead of
+    re-reading every stored line.
+    """
+    sums = (distinct_lines(items, cluster_by="order_id").groupBy("order_id")
+            .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
+                 .alias("_old")))
+    sums.write.mode("overwrite").parquet(path)
+    return items.sparkSession.read.schema(sums.schema).parquet(path)
+
+
 def stream_dedupe_order_requests(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each order request on once, at its first arrival, to an append-only file sink."""
@@ -118,8 +137,8 @@ def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_d
     """Order totals kept current as valid new lines stream in, stored lines included.
 
     The stream keeps, per touched order, the exact unrounded sum of its new
-    lines (no line expires). Each micro-batch adds the stored lines' sum for
-    the orders it touched and rounds once.
+    lines (no line expires). The stored lines' sums are computed once at
+    start; each micro-batch adds them for the orders it touched and rounds once.
     """
     items = read_table(spark, data_dir, "order_items")
     products = read_table(spark, data_dir, "products")
@@ -129,12 +148,10 @@ def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_d
                 .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
                      .alias("_new")))
 
+    stored_sums = _stored_line_sums(items, f"{out_dir}/stored_line_sums")
+
     def finish(batch: DataFrame, epoch: int) -> DataFrame:
-        stored = (distinct_lines(items, cluster_by="order_id")
-                  .join(batch.select("order_id"), "order_id", "left_semi")
-                  .groupBy("order_id")
-                  .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
-                       .alias("_old")))
+        stored = stored_sums.join(batch.select("order_id"), "order_id", "left_semi")
         return (batch.join(stored, "order_id", "left")
                 .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
                                              + F.coalesce(F.col("_new"), F.lit(0)))
@@ -178,10 +195,8 @@ def stream_place_orders(spark: SparkSession, feed_dir: str, data_dir: str, out_d
     """
     products = read_table(spark, data_dir, "products")
     customers = read_table(spark, data_dir, "customers")
-    first_order = F.coalesce(read_table(spark, data_dir, "shop_orders").select(F.max("order_id")).scalar(),
-                             F.lit(0)) + 1
-    first_item = F.coalesce(read_table(spark, data_dir, "order_items").select(F.max("order_item_id"))
-                            .scalar(), F.lit(0)) + 1
+    first_order = F.lit(_next_id(read_table(spark, data_dir, "shop_orders"), "order_id"))
+    first_item = F.lit(_next_id(read_table(spark, data_dir, "order_items"), "order_item_id"))
     remaining = EpochTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "versions")
     counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
     outcome_schema = T.StructType([
@@ -244,7 +259,8 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
     items = read_table(spark, data_dir, "order_items")
     orders = read_table(spark, data_dir, "shop_orders")
     products = read_table(spark, data_dir, "products")
-    first_item = F.coalesce(items.select(F.max("order_item_id")).scalar(), F.lit(0)) + 1
+    first_item = F.lit(_next_id(items, "order_item_id"))
+    stored_sums = _stored_line_sums(items, f"{out_dir}/stored_line_sums")
     counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
     line_schema = read_table(spark, data_dir, "order_items").schema
     added = EpochTable(spark, f"{out_dir}/order_items_added", line_schema, "parts")
@@ -268,12 +284,16 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
                    .unionByName(rejected.select("request_id", "order_id", F.lit("rejected").alias("outcome"),
                                                 F.lit(None).cast("long").alias("order_item_id"))))
         decisions.write(decided, epoch)
-        all_new = added.before(epoch + 1)
         touched = new.select("order_id").distinct()
-        lines = (distinct_lines(items, cluster_by="order_id")
-                 .unionByName(all_new).join(touched, "order_id", "left_semi"))
-        totals.write(changes.order_line_totals(lines)
-                     .select("order_id", F.col("computed_total").cast(MONEY).alias("total_amount")), epoch)
+        new_sums = (added.before(epoch + 1).join(touched, "order_id", "left_semi")
+                    .groupBy("order_id")
+                    .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
+                         .alias("_new")))
+        old_sums = stored_sums.join(touched, "order_id", "left_semi")
+        totals.write(touched.join(old_sums, "order_id", "left").join(new_sums, "order_id", "left")
+                     .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
+                                                  + F.coalesce(F.col("_new"), F.lit(0)))
+                             .cast(MONEY).alias("total_amount")), epoch)
         counters.write(spark.createDataFrame(
             [(0, 0, done.lines + new.count())], _COUNTERS), epoch)
 
