@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storeline.functions.money import line_amount, to_cents
 from storeline.functions.status import is_valid_status
-from storeline.operators import allocation, changes
+from storeline.operators import allocation
 from storeline.operators.dedupe import distinct_lines
 from storeline.operators.ids import id_bucket, number_consecutively
 from storeline.operators.quality import item_violations
