@@ -32,9 +32,11 @@ def classify_order_requests(order_requests: DataFrame, products: DataFrame,
     """
     prods = products.select("product_id", "product_name", "price", "stock_qty",
                             F.col("is_active").alias("_active"), F.lit(True).alias("_pknown"))
-    custs = customers.select("customer_id", F.lit(True).alias("_cknown")).distinct()
-    d = (first_copies(order_requests).join(prods, "product_id", "left")
-         .join(custs, "customer_id", "left"))
+    requests = first_copies(order_requests)
+    wanted = requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    custs = (customers.join(wanted, "customer_id", "left_semi")
+             .select("customer_id", F.lit(True).alias("_cknown")).distinct())
+    d = requests.join(prods, "product_id", "left").join(custs, "customer_id", "left")
     c = F.col
     pre = (F.when(c("product_id").isNull() | c("_pknown").isNull()
                   | ~F.coalesce(c("_active"), F.lit(False)) | c("price").isNull(), "product_unavailable")

@@ -143,8 +143,11 @@ def decide_status_updates(status_updates: DataFrame, shop_orders: DataFrame,
     before that time does not find the order.
     """
     since = F.col(known_from) if known_from else F.lit(None).cast("timestamp_ntz")
-    known = shop_orders.select("order_id", F.lit(True).alias("_known"), since.alias("_since"))
-    d = first_copies(status_updates).join(known, "order_id", "left")
+    updates = first_copies(status_updates)
+    wanted = updates.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    known = (shop_orders.join(wanted, "order_id", "left_semi")
+             .select("order_id", F.lit(True).alias("_known"), since.alias("_since")))
+    d = updates.join(known, "order_id", "left")
     found = F.col("_known").isNotNull() & (F.col("_since").isNull() | (F.col("_since") <= F.col("request_ts")))
     outcome = (F.when(F.col("new_status").isNull() | ~is_valid_status(F.col("new_status")),
                       "invalid_status")

@@ -180,9 +180,17 @@ def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFram
     order existed breaks the order link.
     """
     c = F.col
-    orders = shop_orders.select("order_id", F.lit(True).alias("_order_known"),
-                                (c(known_from) if known_from else F.lit(None).cast("timestamp_ntz"))
-                                .alias("_since")).distinct()
+    # For a batch, reduce the stored tables to the ids it names first: a small
+    # batch is then broadcast against one scan, and the stored tables are never
+    # shuffled. A stream joins the static tables directly (stream-static join).
+    if not items.isStreaming:
+        wanted_orders = items.select("order_id").where(c("order_id").isNotNull()).distinct()
+        wanted_products = items.select("product_id").where(c("product_id").isNotNull()).distinct()
+        shop_orders = shop_orders.join(wanted_orders, "order_id", "left_semi")
+        products = products.join(wanted_products, "product_id", "left_semi")
+    orders = shop_orders.select(
+        "order_id", F.lit(True).alias("_order_known"),
+        (c(known_from) if known_from else F.lit(None).cast("timestamp_ntz")).alias("_since")).distinct()
     prods = products.select("product_id", F.lit(True).alias("_product_known")).distinct()
     found = c("_order_known")
     if known_from:
