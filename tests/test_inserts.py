@@ -13,6 +13,7 @@ NOW = dt.datetime(2026, 12, 2, 9, 30)
 
 
 def test_defaults_fill_only_omitted_columns(spark):
+    # Made-up rows for the test.
     rows = spark.createDataFrame([(1, 2, 3, 4, Decimal("1.00"), None)],
                                  "order_item_id long, order_id long, product_id long, quantity int, "
                                  "unit_price decimal(10,2), discount decimal(5,2)")
@@ -28,6 +29,7 @@ def test_valid_reviews_get_consecutive_ids(spark):
     store = read_store(spark, sf_dir("sf0.01"))
     top = store.reviews.agg(F.max("review_id")).first()[0]
     pair = store.order_items.join(store.shop_orders, "order_id").select("product_id", "customer_id").first()
+    # Made-up reviews for the test, on a product and customer that exist.
     rows = spark.createDataFrame([(1, pair.product_id, pair.customer_id, 5), (2, pair.product_id,
                                   pair.customer_id, 4)], "seq long, product_id long, customer_id long, rating int")
     result = insert_rows(store, "reviews", rows.withColumn("review_id", F.lit(None).cast("long")), NOW,
@@ -41,6 +43,8 @@ def test_valid_reviews_get_consecutive_ids(spark):
 def test_one_bad_row_refuses_the_batch(spark):
     store = read_store(spark, sf_dir("sf0.01"))
     pair = store.order_items.join(store.shop_orders, "order_id").select("product_id", "customer_id").first()
+    # Made-up reviews for the test, on a product and customer that exist.
+    # Made-up reviews for the test: the second names an unknown customer and an invalid rating.
     rows = spark.createDataFrame([(1, pair.product_id, pair.customer_id, 5), (2, pair.product_id, -5, 6)],
                                  "seq long, product_id long, customer_id long, rating int")
     result = insert_rows(store, "reviews", rows.withColumn("review_id", F.lit(None).cast("long")), NOW,
@@ -55,6 +59,7 @@ def test_line_insert_refreshes_order_total(spark):
     store = read_store(spark, sf_dir("sf0.01"))
     order = store.shop_orders.where("total_amount IS NOT NULL").orderBy("order_id").first()
     product = store.products.orderBy("product_id").first()
+    # A made-up order line for the test.
     rows = spark.createDataFrame([(1, order.order_id, product.product_id, 2, Decimal("10.00"))],
                                  "seq long, order_id long, product_id long, quantity int, unit_price decimal(10,2)")
     result = insert_rows(store, "order_items", rows.withColumn("order_item_id", F.lit(None).cast("long")),
