@@ -43,7 +43,6 @@ def test_valid_reviews_get_consecutive_ids(spark):
 def test_one_bad_row_refuses_the_batch(spark):
     store = read_store(spark, sf_dir("sf0.01"))
     pair = store.order_items.join(store.shop_orders, "order_id").select("product_id", "customer_id").first()
-    # Made-up reviews for the test, on a product and customer that exist.
     # Made-up reviews for the test: the second names an unknown customer and an invalid rating.
     rows = spark.createDataFrame([(1, pair.product_id, pair.customer_id, 5), (2, pair.product_id, -5, 6)],
                                  "seq long, product_id long, customer_id long, rating int")
