@@ -22,6 +22,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def update_order_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply status change requests; write shop_orders with each order's latest valid status."""
     orders = _t(spark, data_dir, "shop_orders")
     decisions = materialize(changes.decide_status_updates(_t(spark, data_dir, "status_updates"), orders),
                             f"{out_dir}/decisions")
@@ -30,6 +31,7 @@ def update_order_status(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def set_stock_levels(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply stock settings; write products' final stock and an alert per setting below five."""
     products = _t(spark, data_dir, "products")
     decisions = materialize(changes.decide_stock_settings(_t(spark, data_dir, "stock_changes"), products),
                             f"{out_dir}/decisions")
@@ -45,6 +47,7 @@ def low_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 
 def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Take amounts off stock per product in time order; write final stock and low-stock alerts."""
     products = _t(spark, data_dir, "products")
     decisions = materialize(
         changes.decide_stock_deductions(_t(spark, data_dir, "stock_changes"), products),
@@ -55,6 +58,7 @@ def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def delete_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Delete customers without orders or reviews on request; write customers without them."""
     customers = _t(spark, data_dir, "customers")
     decisions = materialize(changes.decide_customer_deletes(
         _t(spark, data_dir, "removal_requests"), customers, _t(spark, data_dir, "shop_orders"),
@@ -64,6 +68,7 @@ def delete_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 
 def deactivate_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Clear the active flag of requested customers and products; alert on low-stock products."""
     customers, products = _t(spark, data_dir, "customers"), _t(spark, data_dir, "products")
     decisions = materialize(changes.decide_deactivations(
         _t(spark, data_dir, "removal_requests"), customers, products), f"{out_dir}/decisions")
@@ -76,6 +81,7 @@ def deactivate_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Recompute totals of the orders that valid incoming lines touch; write shop_orders."""
     orders = _t(spark, data_dir, "shop_orders")
     totals = materialize(changes.recompute_order_totals(
         _t(spark, data_dir, "incoming_items"), _t(spark, data_dir, "order_items"), orders,
@@ -117,6 +123,7 @@ def place_orders_decisions(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def place_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Decide order requests against limited stock; write new orders, lines, stock and alerts."""
     decisions = place_orders_decisions(spark, data_dir, out_dir)
     write_table(allocation.placed_orders(decisions), f"{out_dir}/shop_orders_added")
     write_table(allocation.placed_lines(decisions), f"{out_dir}/order_items_added")
@@ -127,6 +134,7 @@ def place_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def request_outcome_summary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Requests, units and value per request day and placement outcome."""
     return allocation.request_outcome_summary(place_orders_decisions(spark, data_dir, out_dir))
 
 
