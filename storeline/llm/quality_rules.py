@@ -198,6 +198,17 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 
 
+def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that are kept, with their own columns.
+
+    The row number, which must be known before any row is dropped, holds the
+    filter above the statistics. Pushed below them, it would work them out
+    again wherever it mentions one.
+    """
+    judged = judge_quality(docs, rules).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("_row >= 0 and kept").select(docs.columns)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document, with rules learned from the labelled ones."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
