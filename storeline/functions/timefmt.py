@@ -14,6 +14,11 @@ def ntz(value: dt.date | dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def hour_start(ts: Column) -> Column:
+    """The full hour a timestamp without zone lies in, on its own clock."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
 def month_start(ts: Column) -> Column:
     """First day of the month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")

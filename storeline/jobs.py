@@ -336,7 +336,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommended products per customer from item-to-item similarity."""
     s = read_store(spark, data_dir)
-    neighbours = affinity.similar_products(s.order_items, s.shop_orders)
+    active = s.products.where("is_active").select("product_id").distinct()
+    neighbours = affinity.similar_products(s.order_items, s.shop_orders, k=30, eligible=active)
     return models.product_recommendations(s.shop_orders, s.order_items, s.products, s.reviews,
                                           neighbours)
 

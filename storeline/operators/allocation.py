@@ -11,6 +11,9 @@ from storeline.operators.fold import ordered_stock_fold
 from storeline.operators.ids import id_bucket, next_id, number_consecutively, time_bucket
 from storeline.schema import MONEY, PERCENT
 
+# The most that an order total of two decimals and ten digits holds.
+LARGEST_TOTAL = Decimal("99999999.99")
+
 
 def _order(by_arrival: bool = False) -> list[Column]:
     """Decision order: request_ts then request_id, or request_id alone (arrival order)."""
@@ -26,7 +29,8 @@ def classify_order_requests(order_requests: DataFrame, products: DataFrame,
     """Settle what needs no running stock: one row per distinct request.
 
     ``outcome`` is product_unavailable (unknown, not active or no price),
-    invalid_quantity (NULL or <= 0) or unknown_customer, first that applies,
+    invalid_quantity (NULL, <= 0, or worth more than an order total can hold)
+    or unknown_customer, first that applies,
     and NULL for requests that still need a stock decision. Adds the
     product's ``product_name``, ``price`` and ``stock_qty``.
     """
@@ -40,7 +44,8 @@ def classify_order_requests(order_requests: DataFrame, products: DataFrame,
     c = F.col
     pre = (F.when(c("product_id").isNull() | c("_pknown").isNull()
                   | ~F.coalesce(c("_active"), F.lit(False)) | c("price").isNull(), "product_unavailable")
-           .when(c("quantity").isNull() | (c("quantity") <= 0), "invalid_quantity")
+           .when(c("quantity").isNull() | (c("quantity") <= 0)
+                 | (c("price") * c("quantity") > LARGEST_TOTAL), "invalid_quantity")
            .when(c("customer_id").isNull() | c("_cknown").isNull(), "unknown_customer"))
     return d.withColumn("outcome", pre).drop("_active", "_pknown", "_cknown")
 
@@ -57,7 +62,7 @@ def decide_order_requests(order_requests: DataFrame, products: DataFrame, custom
     """Outcome per distinct request, deciding requests in (request_ts, request_id) order.
 
     First that applies: product_unavailable (unknown, not active or no
-    price), invalid_quantity (NULL or <= 0), unknown_customer,
+    price), invalid_quantity (NULL, <= 0 or too large a total), unknown_customer,
     insufficient_stock (more than the stock left, or no stock figure), else
     placed. A refusal uses no stock. Requests that can be settled without the
     running stock are settled by joins; only the rest enter the ordered fold.

@@ -31,19 +31,19 @@ def number_consecutively(df: DataFrame, id_col: str, order: list[Column], bucket
     """Add ``id_col`` = start, start + 1, ... in ``order``.
 
     ``bucket`` must be non-decreasing along ``order``. Bucket sizes are bounded by
-    its width, so no task numbers more than one bucket.
+    its width, so no task numbers more than one bucket. Rows without a bucket come first.
     """
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket",
+    offsets = counts.select(F.col("_bucket").alias("_of_bucket"),
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*order)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (tagged.join(offsets, "_bucket")
+    return (tagged.join(offsets, F.col("_bucket").eqNullSafe(F.col("_of_bucket")))
             .withColumn(id_col, (start_col + F.col("_offset")
                                  + F.row_number().over(within) - 1).cast("long"))
-            .drop("_bucket", "_offset"))
+            .drop("_bucket", "_of_bucket", "_offset"))
 
 
 def next_id(table: DataFrame, column: str) -> Column:

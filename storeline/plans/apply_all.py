@@ -124,6 +124,18 @@ def final_stock(products: DataFrame, placements: DataFrame, settings: DataFrame)
             .select(*products.columns))
 
 
+def deactivated_stock(deactivations: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Product deactivations with the stock at that moment: after the latest earlier update, else the opening stock."""
+    off = (deactivations.where((F.col("outcome") == "deactivated") & (F.col("target") == "product"))
+           .select("request_id", "request_ts", F.col("target_id").alias("product_id"), "product_name"))
+    past = updates.select("product_id", F.struct(*_ORDER).alias("_at"), "stock_after")
+    before = F.col("_at") < F.struct(*_ORDER)
+    latest = (off.join(past, "product_id", "left").groupBy(*off.columns)
+              .agg(F.max_by(F.when(before, F.col("stock_after")), F.when(before, F.col("_at"))).alias("_latest")))
+    return (latest.join(products.select("product_id", "stock_qty"), "product_id")
+            .select(*off.columns, F.coalesce("_latest", "stock_qty").alias("stock_after")))
+
+
 def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Apply every request feed and write the new store; return request counts per feed and outcome."""
     t = {n: read_table(spark, data_dir, n) for n in [
@@ -169,12 +181,14 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
                 f"{out_dir}/products")
     write_table(lines, f"{out_dir}/order_items")
     write_table(t["reviews"], f"{out_dir}/reviews")
+    write_table(read_table(spark, data_dir, "categories"), f"{out_dir}/categories")
 
     alert_rows = (placements.where(F.col("outcome") == "placed")
                   .select("request_id", "request_ts", "product_id", "product_name", "stock_after")
                   .unionByName(settings.where(F.col("outcome") == "set")
                                .select("request_id", "request_ts", "product_id", "product_name",
                                        "stock_after")))
+    alert_rows = alert_rows.unionByName(deactivated_stock(deactivations, t["products"], alert_rows))
     alerts = changes.stock_alerts(alert_rows, "stock_after")
     write_table(alerts, f"{out_dir}/stock_alerts")
 

@@ -142,7 +142,8 @@ def refresh_customer_summary(spark: SparkSession, data_dir: str, out_dir: str) -
     """Upsert the customers who placed orders into a stored customer order summary.
 
     The stored summary is written first; the placed orders are aggregated
-    per customer, and only those customers' rows are recomputed and merged.
+    per customer, and only those customers' rows are written again. Readers
+    take a changed row in place of the stored one.
     """
     customers, orders = _t(spark, data_dir, "customers"), _t(spark, data_dir, "shop_orders")
     stored = materialize(reports.customer_order_summary(customers, orders), f"{out_dir}/summary_base")
@@ -156,8 +157,8 @@ def refresh_customer_summary(spark: SparkSession, data_dir: str, out_dir: str) -
                        (F.coalesce(F.col("total_spent"), F.lit(0)) + F.col("_spent"))
                        .cast("decimal(38,2)").alias("total_spent"),
                        F.greatest("last_order_date", "_last").alias("last_order_date")))
-    merged = stored.join(delta.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
-    return materialize(merged, f"{out_dir}/summary")
+    changed = materialize(changed, f"{out_dir}/summary_changes")
+    return stored.join(changed.select("customer_id"), "customer_id", "left_anti").unionByName(changed)
 
 
 def load_store_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -179,16 +180,16 @@ def export_monthly_order_details(spark: SparkSession, data_dir: str, out_dir: st
     """Write the order detail report partitioned by order month; report each partition.
 
     Dynamic partition overwrite replaces only the months written, so a rerun
-    rewrites the same partitions with the same rows. Every task writes its own
-    share of each month (sorted so it keeps one file open at a time); no month
-    is funnelled through a single task.
+    rewrites the same partitions with the same rows. Rows are brought together
+    by month before writing, so a month has few files; a large month is split
+    over several tasks.
     """
     report = reports.order_detail_report(
         _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "customers"),
         _t(spark, data_dir, "order_items"), _t(spark, data_dir, "products"))
     monthly = report.withColumn("order_month", F.trunc(F.to_date("order_date"), "month"))
     path = f"{out_dir}/order_details"
-    (monthly.sortWithinPartitions("order_month").write.mode("overwrite")
+    (monthly.hint("rebalance", "order_month").sortWithinPartitions("order_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path))
     written = spark.read.schema(monthly.schema).parquet(path)
     return (written.groupBy("order_month")

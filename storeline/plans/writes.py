@@ -2,7 +2,7 @@
 
 Parquet files cannot be updated in place, so a change writes the changed
 tables into a new folder and never over the files it reads. Inserts are
-written as separate ``*_added`` parts that a reader unions with the base
+written as separate ``*_added`` parts that ``read_store`` unions with the base
 table, so a batch costs in proportion to its size, not to the table's.
 Every write uses overwrite mode on a path fixed by the caller, so running a
 job again after a failure rewrites the same files instead of adding rows
@@ -11,7 +11,7 @@ twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -30,10 +30,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     write_table(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.schema import ALL_SCHEMAS, ENTITY_SCHEMAS
@@ -50,5 +51,43 @@ class Store:
         return Store(**{n: tables.get(n, self.table(n)) for n in ENTITY_SCHEMAS})
 
 
-def read_store(spark: SparkSession, data_dir: str) -> Store:
-    return Store(**{name: read_table(spark, data_dir, name) for name in ENTITY_SCHEMAS})
+def _stored(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(ALL_SCHEMAS[name]).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_changed_table(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    """A table as the last of ``folders`` leaves it.
+
+    A change job writes either the whole table or only its new rows
+    (``<name>_added``). The newest whole table counts, with all rows added in
+    its folder and in later ones.
+    """
+    added = []
+    for folder in reversed(folders):
+        added.append(_stored(spark, f"{folder}/{name}_added", name))
+        whole = _stored(spark, table_path(folder, name), name)
+        if whole is None:
+            whole = _stored(spark, f"{folder}/{name}", name)
+        if whole is not None:
+            for rows in reversed([a for a in added if a is not None]):
+                whole = whole.unionByName(rows)
+            return whole
+    raise FileNotFoundError(f"{name} is in none of {folders}")
+
+
+def read_store(spark: SparkSession, data_dir: str, *changes: str) -> Store:
+    """The store in ``data_dir``, after the jobs that wrote the folders ``changes``, oldest first."""
+    if not changes:
+        return Store(**{name: read_table(spark, data_dir, name) for name in ENTITY_SCHEMAS})
+    return Store(**{name: read_changed_table(spark, [data_dir, *changes], name) for name in ENTITY_SCHEMAS})
+
+
+def write_store(store: Store, path: str) -> None:
+    """Write all six tables as a store folder that every job can start from."""
+    for name in ENTITY_SCHEMAS:
+        store.table(name).write.parquet(table_path(path, name))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from storeline.functions.money import line_amount, to_cents
 from storeline.functions.status import is_valid_status
+from storeline.functions.timefmt import hour_start
 from storeline.operators import allocation
 from storeline.operators.dedupe import distinct_lines
 from storeline.operators.ids import id_bucket, number_consecutively
@@ -98,7 +99,7 @@ def stream_hourly_demand(spark: SparkSession, feed_dir: str, data_dir: str, out_
     every (product, hour) group stays in state.
     """
     counts = (_feed(spark, feed_dir, "order_requests", max_files_per_trigger)
-              .groupBy("product_id", F.date_trunc("hour", "request_ts").alias("hour_start"))
+              .groupBy("product_id", hour_start(F.col("request_ts")).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units")))
     return _run_upserting(counts, ["product_id", "hour_start"], out_dir)
@@ -155,7 +156,7 @@ def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_d
         return (batch.join(stored, "order_id", "left")
                 .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
                                              + F.coalesce(F.col("_new"), F.lit(0)))
-                        .cast(MONEY).alias("total_amount")))
+                        .try_cast(MONEY).alias("total_amount")))
 
     result_schema = T.StructType([T.StructField("order_id", T.LongType()),
                                   T.StructField("total_amount", MONEY)])
@@ -293,7 +294,7 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
         totals.write(touched.join(old_sums, "order_id", "left").join(new_sums, "order_id", "left")
                      .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
                                                   + F.coalesce(F.col("_new"), F.lit(0)))
-                             .cast(MONEY).alias("total_amount")), epoch)
+                             .try_cast(MONEY).alias("total_amount")), epoch)
         counters.write(spark.createDataFrame(
             [(0, 0, done.lines + new.count())], _COUNTERS), epoch)
 
