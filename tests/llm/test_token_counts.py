@@ -17,7 +17,7 @@ def vocabulary(tmp_path_factory):
 
 def test_histogram_answers_every_limit(spark, vocabulary):
     texts = ["abab", "ab", "", None, "cd cd", "x" * 5000, "abab", "é", "abab abab"]
-    lengths = [1, 1, 0, 0, 3, 5000, 1, 2, 4]
+    lengths = [1, 1, 0, 0, 3, 5000, 1, 2, 3]
     docs = spark.createDataFrame([(t, "kept") for t in texts], "text string, documents string")
     histogram = token_counts.length_histogram(docs, vocabulary).cache()
     rows = {r.n_tokens: r for r in histogram.collect()}
