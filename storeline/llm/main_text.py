@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from storeline.llm.common import read_corpus_table
 
-# Pages that the model is counted on, at the most: those with the smallest hashes.
+# Pages that the model is counted on, on average, chosen by their hashes.
 LEARN_PAGES = 4_000
 
 ARTICLE = {"article", "main"}
@@ -203,14 +203,15 @@ def main_text(page: str | None, model: TreeModel) -> str:
 
 
 def train_extractor(pages: DataFrame, most: int = LEARN_PAGES) -> TreeModel:
-    """Count at most ``most`` of the pages with a marked article. Without any the well-known meanings decide."""
+    """Count about ``most`` of the pages with a marked article. Without any the well-known meanings decide."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = count_signs(page for batch in batches for page in batch["html"])
         yield pd.DataFrame([(s, c, n) for (s, c), n in counts.items()], columns=["sign", "content", "seen"])
 
     marked = pages.select("html").where(F.regexp_like("html", F.lit("(?i)<(article|main)[ >]")))
-    chosen = marked.orderBy(F.xxhash64("html")).limit(most)
-    rows = (chosen.repartition(16).mapInPandas(count, "sign string, content boolean, seen long")
+    share = most / max(marked.count(), 1)
+    chosen = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = (chosen.mapInPandas(count, "sign string, content boolean, seen long")
             .groupBy("sign", "content").agg(F.sum("seen")).collect())
     return build_model(Counter({(sign, content): seen for sign, content, seen in rows}))
 
