@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.operators import (affinity, customers as customer_ops, hierarchy, pricing, quality,
+from storeline.operators import (affinity, customers as customer_ops, hierarchy, ingest, pricing, quality,
                                  reports, reviews as review_ops, sales)
 from storeline.operators.feeds import late_arrivals as late_arrival_rows
 from storeline.learning import models
@@ -365,3 +365,9 @@ def stock_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active products whose stock will not last the supplier lead time, with a reorder quantity."""
     s = read_store(spark, data_dir)
     return sales.stock_reorder_suggestions(s.products, s.order_items, s.shop_orders)
+
+
+def insert_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of inserting incoming lines order by order, all of an order's lines or none."""
+    s = read_store(spark, data_dir)
+    return ingest.insert_lines_by_order(_t(spark, data_dir, "incoming_items"), s.order_items, s.shop_orders, s.products)

@@ -72,3 +72,39 @@ SELECT i.request_id, CASE WHEN a.request_id IS NULL THEN 'rejected' ELSE 'added'
        a.order_item_id::BIGINT AS order_item_id, CASE WHEN a.request_id IS NOT NULL THEN t.total END AS order_total
 FROM i LEFT JOIN a ON a.request_id = i.request_id LEFT JOIN t ON t.order_id = a.order_id
 """
+
+
+def insert_lines_by_order(incoming_items: DataFrame, order_items: DataFrame, shop_orders: DataFrame,
+                          products: DataFrame) -> DataFrame:
+    """Insert the incoming lines of each order as one statement, which a single bad line refuses.
+
+    One row per distinct request: ``added`` with its line id (consecutive in
+    request_id order), ``rejected`` for a line that breaks a rule, or
+    ``refused_with_order`` for a good line whose order has a bad one. A line
+    without an order breaks a rule itself.
+    """
+    checked = item_violations(first_copies(incoming_items), shop_orders, products)
+    refused = (checked.where(~F.col("valid")).select(F.col("order_id").alias("_refused")).distinct())
+    judged = (checked.join(refused, F.col("order_id") == F.col("_refused"), "left")
+              .select("request_id", F.when(~F.col("valid"), "rejected")
+                      .when(F.col("_refused").isNotNull(), "refused_with_order").otherwise("added").alias("outcome")))
+    added = number_consecutively(judged.where("outcome = 'added'"), "order_item_id", [F.col("request_id")],
+                                 id_bucket(F.col("request_id")), next_id(order_items, "order_item_id"))
+    return added.unionByName(judged.where("outcome != 'added'")
+                             .withColumn("order_item_id", F.lit(None).cast("long")))
+
+
+INSERT_LINES_BY_ORDER_SQL = """
+WITH i AS (SELECT DISTINCT * FROM incoming_items),
+v AS (SELECT *, coalesce(order_id IN (SELECT order_id FROM shop_orders)
+        AND product_id IN (SELECT product_id FROM products)
+        AND quantity > 0 AND unit_price >= 0 AND (discount IS NULL OR discount BETWEEN 0 AND 100), false) AS valid
+      FROM i),
+j AS (SELECT request_id, CASE WHEN NOT valid THEN 'rejected'
+                              WHEN NOT bool_and(valid) OVER (PARTITION BY order_id) THEN 'refused_with_order'
+                              ELSE 'added' END AS outcome FROM v)
+SELECT request_id, outcome,
+       CASE WHEN outcome = 'added' THEN (SELECT coalesce(max(order_item_id), 0) FROM order_items)
+            + row_number() OVER (PARTITION BY outcome ORDER BY request_id) END::BIGINT AS order_item_id
+FROM j
+"""

@@ -199,39 +199,53 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
             .unionByName(counts(deletes, "removal_requests")).unionByName(counts(deactivations, "removal_requests")))
 
 
+def with_stock_before(updates: DataFrame, products: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Add ``stock_before``: what the product's previous update left, or its opening stock.
+
+    ``updates`` carry product_id, request_ts, request_id and stock_after. Looked
+    up within (product, chunk) and carried over a table of one row per chunk.
+    """
+    tagged = updates.withColumn("_chunk", time_bucket(F.col("request_ts"), chunk_seconds))
+    carried = (tagged.groupBy("product_id", "_chunk").agg(F.max_by("stock_after", F.struct(*_ORDER)).alias("_last"))
+               .select("product_id", "_chunk",
+                       F.lag("_last").over(Window.partitionBy("product_id").orderBy("_chunk")).alias("_carry")))
+    within = F.lag("stock_after").over(Window.partitionBy("product_id", "_chunk").orderBy(*_ORDER))
+    return (tagged.withColumn("_within", within).join(carried, ["product_id", "_chunk"])
+            .join(products.select("product_id", F.col("stock_qty").alias("_opening")), "product_id")
+            .withColumn("stock_before", F.coalesce("_within", "_carry", "_opening", F.lit(0)))
+            .drop("_chunk", "_within", "_carry", "_opening"))
+
+
 def stock_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Per product: opening stock, units placed, settings, closing stock, checked against the store.
+    """Per product, the ledger from opening to closing stock, checked against the stock the requests leave.
 
-    The closing figure is recomputed from the decisions by a route independent
-    of the fold: the last setting (or the opening stock) less the units placed
-    after it. ``matches`` compares it with the stock apply_all_requests wrote.
+    A setting replaces the stock. Units it adds count as ``restocked``, units
+    it takes off as ``deductions``, so that opening stock + restocked -
+    deductions - units placed = closing stock. ``matches`` compares this sum
+    with the stored stock, which comes from the last update alone. An unknown
+    opening stock counts as 0 once a setting has replaced it.
     """
-    apply_all_requests(spark, data_dir, out_dir)
-    placements = spark.read.parquet(f"{out_dir}/decisions/order_requests")
-    settings = spark.read.parquet(f"{out_dir}/decisions/stock_changes")
-    stored = spark.read.parquet(f"{out_dir}/products_stock").select("product_id",
-                                                                    F.col("stock_qty").alias("stored_stock"))
-    opening = read_table(spark, data_dir, "products").select("product_id",
-                                                              F.col("stock_qty").alias("opening_stock"))
-    placed = placements.where(F.col("outcome") == "placed")
-    sets = settings.where(F.col("outcome") == "set")
-    last_set = sets.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("settings"),
-        F.max(F.struct(*_ORDER, F.col("value").alias("v"))).alias("_last"))
-    after_last = (placed.join(last_set.select("product_id", "_last"), "product_id", "left")
-                  .where(F.col("_last").isNull()
-                         | (F.struct(*_ORDER) > F.struct(F.col("_last.request_ts"), F.col("_last.request_id"))))
-                  .groupBy("product_id").agg(F.sum("quantity").alias("_after")))
-    totals = placed.groupBy("product_id").agg(F.count(F.lit(1)).alias("placements"),
-                                              F.sum("quantity").alias("units_placed"))
-    ledger = (opening.join(totals, "product_id", "left").join(last_set, "product_id", "left")
-              .join(after_last, "product_id", "left").join(stored, "product_id", "left")
-              .select("product_id", "opening_stock",
-                      F.coalesce("placements", F.lit(0)).cast("long").alias("placements"),
-                      F.coalesce("units_placed", F.lit(0)).cast("long").alias("units_placed"),
-                      F.coalesce("settings", F.lit(0)).cast("long").alias("settings"),
-                      F.col("_last.v").alias("last_setting"),
-                      (F.coalesce(F.col("_last.v"), F.col("opening_stock"))
-                       - F.coalesce("_after", F.lit(0))).cast("int").alias("closing_stock"),
-                      "stored_stock"))
-    return ledger.withColumn("matches", F.col("closing_stock").eqNullSafe(F.col("stored_stock")))
+    t = {n: read_table(spark, data_dir, n) for n in
+         ["products", "customers", "order_requests", "stock_changes", "removal_requests"]}
+    placements, settings = stock_timeline(t["order_requests"], t["stock_changes"], t["products"],
+                                          t["customers"], removal_requests=t["removal_requests"])
+    placements = materialize(placements, f"{out_dir}/decisions/order_requests")
+    settings = materialize(settings, f"{out_dir}/decisions/stock_changes")
+    stored = materialize(final_stock(t["products"], placements, settings), f"{out_dir}/products_stock")
+
+    event = ["product_id", "request_ts", "request_id", "stock_after"]
+    updates = (placements.where("outcome = 'placed'").select(*event, F.col("quantity").alias("placed"))
+               .unionByName(settings.where("outcome = 'set'").select(*event, F.lit(None).cast("int").alias("placed"))))
+    change = F.when(F.col("placed").isNull(), F.col("stock_after").cast("long") - F.col("stock_before"))
+    sums = (with_stock_before(updates, t["products"]).withColumn("_change", change).groupBy("product_id")
+            .agg(F.count("placed").alias("placements"), F.sum("placed").alias("units_placed"),
+                 F.count("_change").alias("settings"), F.sum(F.greatest("_change", F.lit(0))).alias("restocked"),
+                 F.sum(F.greatest(-F.col("_change"), F.lit(0))).alias("deductions")))
+    counts = ["placements", "units_placed", "settings", "restocked", "deductions"]
+    closing = (F.coalesce("opening_stock", F.when(F.col("settings") > 0, 0))
+               + F.col("restocked") - F.col("deductions") - F.col("units_placed"))
+    return (t["products"].select("product_id", F.col("stock_qty").alias("opening_stock"))
+            .join(sums, "product_id", "left").fillna(0, counts)
+            .withColumn("closing_stock", closing.cast("int"))
+            .join(stored.select("product_id", F.col("stock_qty").alias("stored_stock")), "product_id")
+            .withColumn("matches", F.col("closing_stock").eqNullSafe(F.col("stored_stock"))))

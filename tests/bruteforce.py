@@ -102,3 +102,25 @@ def stock_timeline(data_dir: str, with_deactivations: bool = False) -> dict[int,
             stock[pid] -= q
             out[r["request_id"]] = ("placed", stock[pid])
     return out
+
+
+def stock_ledger(data_dir: str) -> dict[int, tuple]:
+    """(units placed, restocked, deductions, closing stock) per product, event by event."""
+    con = duck(data_dir)
+    stock = dict(con.execute("SELECT product_id, stock_qty FROM products").fetchall())
+    sums = {pid: [0, 0, 0] for pid in stock}
+    placed = stock_timeline(data_dir, with_deactivations=True)
+    events = con.execute("""
+        SELECT request_ts, 0 AS kind, request_id, product_id, value FROM (SELECT DISTINCT * FROM stock_changes)
+        UNION ALL
+        SELECT request_ts, 1, request_id, product_id, quantity FROM (SELECT DISTINCT * FROM order_requests)
+        ORDER BY 1, 2, 3""").fetchall()
+    for _, kind, request, pid, amount in events:
+        if kind == 1 and placed[request][0] == "placed":
+            sums[pid][0] += amount
+            stock[pid] -= amount
+        elif kind == 0 and pid in stock and amount is not None and amount >= 0:
+            change = amount - (stock[pid] or 0)
+            sums[pid][1 if change > 0 else 2] += abs(change)
+            stock[pid] = amount
+    return {pid: (*sums[pid], stock[pid]) for pid in stock}

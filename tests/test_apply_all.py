@@ -28,10 +28,12 @@ def test_stock_timeline_equals_sequential_loop(spark, folder, chunk_seconds):
     assert got == bruteforce.stock_timeline(d)
 
 
-def test_stock_reconciliation_balances(spark):
-    ledger = jobs.stock_reconciliation(spark, sf_dir("odd"))
-    assert ledger.count() == read_table(spark, sf_dir("odd"), "products").count()
-    assert ledger.where(~F.col("matches")).count() == 0
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stock_ledger_equals_sequential_loop(spark, folder):
+    ledger = jobs.stock_reconciliation(spark, sf_dir(folder)).collect()
+    got = {r.product_id: (r.units_placed, r.restocked, r.deductions, r.closing_stock) for r in ledger}
+    assert got == bruteforce.stock_ledger(sf_dir(folder))
+    assert all(r.matches for r in ledger) and any(r.deductions for r in ledger)
 
 
 def test_sql_functions_equal_dataframe_jobs(spark):

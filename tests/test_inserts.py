@@ -3,11 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from storeline import jobs
+from storeline.operators.ingest import INSERT_LINES_BY_ORDER_SQL
 from storeline.operators.inserts import apply_defaults, insert_rows
 from storeline.sources.tables import read_store
-from tests.util import sf_dir
+from tests.util import assert_same, duck, sf_dir
 
 NOW = dt.datetime(2026, 12, 2, 9, 30)
 
@@ -69,3 +72,8 @@ def test_line_insert_refreshes_order_total(spark):
                                           * (1 - F.col("discount") / 100)), 2)).first()[0]
     new_total = result.store.shop_orders.where(F.col("order_id") == order.order_id).first().total_amount
     assert new_total == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_one_bad_line_refuses_its_order(spark, folder):
+    assert_same(jobs.insert_lines_by_order(spark, sf_dir(folder)), duck(sf_dir(folder)), INSERT_LINES_BY_ORDER_SQL)
