@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from storeline.functions.timefmt import ntz
 from storeline.operators.changes import refreshed_totals, with_new_totals
 from storeline.operators.ids import id_bucket, next_id, number_consecutively, time_bucket
-from storeline.operators.quality import table_violations
+from storeline.operators.quality import new_row_violations
 from storeline.schema import ALL_SCHEMAS, PRIMARY_KEYS
 from storeline.sources.tables import Store
 
@@ -86,10 +86,9 @@ def insert_rows(store: Store, table: str, rows: DataFrame, now: dt.datetime,
     base_cols = ALL_SCHEMAS[table].fieldNames()
     typed = typed.select(*base_cols)
     combined = store.table(table).unionByName(typed)
-    violations = (table_violations(store.replace(**{table: combined}), table)
-                  .join(typed.select(F.col(pk).alias("row_id")), "row_id", "left_semi")
-                  .groupBy("row_id").agg(F.array_sort(F.collect_set("rule")).alias("violations")))
-    checked = (typed.join(violations.withColumnRenamed("row_id", pk), pk, "left")
+    violations = (new_row_violations(store, table, typed).groupBy("row_id")
+                  .agg(F.array_sort(F.collect_set("rule")).alias("violations")))
+    checked = (typed.join(violations, F.col(pk).eqNullSafe(F.col("row_id")), "left").drop("row_id")
                .withColumn("violations", F.coalesce("violations", F.array().cast("array<string>"))))
     if not checked.where(F.size("violations") > 0).isEmpty():
         return InsertResult(store, checked, False)

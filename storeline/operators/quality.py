@@ -35,14 +35,17 @@ def _union(parts: list[DataFrame], distinct: bool = True) -> DataFrame:
     return rows.distinct() if distinct else rows
 
 
-def not_null_violations(table: str, df: DataFrame) -> DataFrame:
-    cols = [PRIMARY_KEYS[table]] + REQUIRED_COLUMNS[table]
-    return _flagged(table, df, [(f"not_null:{c}", F.col(c).isNull()) for c in cols])
+def not_null_flags(table: str) -> list[tuple[str, Column]]:
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in [PRIMARY_KEYS[table]] + REQUIRED_COLUMNS[table]]
+
+
+def length_flags(table: str) -> list[tuple[str, Column]]:
+    return [(f"too_long:{c}", utf16_length(F.col(c)) > n) for c, n in MAX_LENGTHS.get(table, {}).items()]
 
 
 def check_not_null(store: Store, distinct: bool = True) -> DataFrame:
     """NULLs in required columns and keys; blank strings are not NULL."""
-    return _union([not_null_violations(t, store.table(t)) for t in ENTITY_TABLES], distinct)
+    return _union([_flagged(t, store.table(t), not_null_flags(t)) for t in ENTITY_TABLES], distinct)
 
 
 _NOT_NULL_SQL_PART = "SELECT DISTINCT '{t}' AS table_name, {pk} AS row_id, 'not_null:{c}' AS rule FROM {t} WHERE {c} IS NULL"
@@ -53,11 +56,7 @@ CHECK_NOT_NULL_SQL = "\nUNION\n".join(
 
 def check_type_bounds(store: Store, distinct: bool = True) -> DataFrame:
     """Text longer than its declared length, counted in UTF-16 code units."""
-    parts = [_flagged(t, store.table(t),
-                      [(f"too_long:{c}", utf16_length(F.col(c)) > n)
-                       for c, n in MAX_LENGTHS[t].items()])
-             for t in ENTITY_TABLES if t in MAX_LENGTHS]
-    return _union(parts, distinct)
+    return _union([_flagged(t, store.table(t), length_flags(t)) for t in MAX_LENGTHS], distinct)
 
 
 _LEN_SQL_PART = ("SELECT DISTINCT '{t}' AS table_name, {pk} AS row_id, 'too_long:{c}' AS rule FROM {t} "
@@ -119,10 +118,17 @@ def _shared_key_rows(table: str, df: DataFrame, column: str, key: Column) -> Dat
             .select(F.lit(table).alias("table_name"), "row_id", F.lit(f"unique:{column}").alias("rule")))
 
 
+def _shared_ids(table: str, df: DataFrame) -> DataFrame:
+    """Primary keys on more than one row. The key is the row id, so counting before the shuffle is enough."""
+    pk = PRIMARY_KEYS[table]
+    return (df.where(F.col(pk).isNotNull()).groupBy(F.col(pk).alias("row_id")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .select(F.lit(table).alias("table_name"), "row_id", F.lit(f"unique:{pk}").alias("rule")))
+
+
 def check_unique_keys(store: Store, distinct: bool = True) -> DataFrame:
     """Every row sharing a primary key, email, category name or SKU with another row."""
-    parts = [_shared_key_rows(t, store.table(t), PRIMARY_KEYS[t], F.col(PRIMARY_KEYS[t]))
-             for t in ENTITY_TABLES]
+    parts = [_shared_ids(t, store.table(t)) for t in ENTITY_TABLES]
     parts += [_shared_key_rows(t, store.table(t), c, fold_key(F.col(c)))
               for t, cols in UNIQUE_TEXT_KEYS.items() for c in cols]
     return _union(parts, distinct)
@@ -157,11 +163,15 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION\n".join(
     for child, column, parent in FOREIGN_KEYS)
 
 
+def row_violations(table: str, df: DataFrame) -> DataFrame:
+    """What single rows break, in one scan: required columns, text lengths and row rules."""
+    return _flagged(table, df, not_null_flags(table) + length_flags(table) + row_rules().get(table, []))
+
+
 def validate_store(store: Store) -> DataFrame:
     """Every violation of every check over the six entity tables, de-duplicated once."""
-    return _union([check_not_null(store, False), check_type_bounds(store, False),
-                   check_row_rules(store, False), check_unique_keys(store, False),
-                   check_foreign_keys(store, False)])
+    return _union([*[row_violations(t, store.table(t)) for t in ENTITY_TABLES],
+                   check_unique_keys(store, False), check_foreign_keys(store, False)])
 
 
 VALIDATE_STORE_SQL = "\nUNION\n".join(
@@ -240,21 +250,29 @@ def validate_item_batch(incoming_items: DataFrame, shop_orders: DataFrame,
         .select("request_id", "violations", "valid")
 
 
-def table_violations(store: Store, table: str) -> DataFrame:
-    """Every violation of one table's rules: NOT NULL, lengths, row rules, unique keys, parents."""
-    df = store.table(table)
-    parts = [not_null_violations(table, df)]
-    if table in MAX_LENGTHS:
-        parts.append(_flagged(table, df, [(f"too_long:{c}", utf16_length(F.col(c)) > n)
-                                          for c, n in MAX_LENGTHS[table].items()]))
-    if table in row_rules():
-        parts.append(_flagged(table, df, row_rules()[table]))
-    parts.append(_shared_key_rows(table, df, PRIMARY_KEYS[table], F.col(PRIMARY_KEYS[table])))
-    parts += [_shared_key_rows(table, df, c, fold_key(F.col(c))) for c in UNIQUE_TEXT_KEYS.get(table, [])]
+def new_row_violations(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """(row_id, rule) for what ``rows`` would break in ``table``, by themselves or next to the stored rows.
+
+    Stored tables are reduced to the keys that the rows name before anything
+    is compared, so a small batch costs scans and no shuffle of a stored table.
+    """
+    pk, stored = PRIMARY_KEYS[table], store.table(table)
+    new = F.lit(True).alias("_new")
+    parts = [row_violations(table, rows).select("row_id", "rule")]
+    unique = {pk: F.col(pk), **{c: fold_key(F.col(c)) for c in UNIQUE_TEXT_KEYS.get(table, [])}}
+    for column, key in unique.items():
+        keyed = rows.select(F.col(pk).alias("row_id"), key.alias("_k"), new).where(F.col("_k").isNotNull())
+        named = (stored.select(F.col(pk).alias("row_id"), key.alias("_k"), F.lit(False).alias("_new"))
+                 .join(keyed.select("_k").distinct(), "_k", "left_semi"))
+        shared = keyed.unionByName(named).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_k")))
+        parts.append(shared.where("_new and _n > 1").select("row_id", F.lit(f"unique:{column}").alias("rule")))
     for child, column, parent in FOREIGN_KEYS:
         if child == table:
-            keys = store.table(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
-            parts.append(df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-                         .select(F.lit(child).alias("table_name"), F.col(PRIMARY_KEYS[child]).alias("row_id"),
-                                 F.lit(f"fk:{column}").alias("rule")))
+            key = F.col(PRIMARY_KEYS[parent]).alias(column)
+            parents = store.table(parent).select(key)
+            if parent == table:
+                parents = parents.unionByName(rows.select(key))
+            linked = rows.select(F.col(pk).alias("row_id"), column).where(F.col(column).isNotNull())
+            known = parents.join(linked.select(column).distinct(), column, "left_semi")
+            parts.append(linked.join(known, column, "left_anti").select("row_id", F.lit(f"fk:{column}").alias("rule")))
     return _union(parts)

@@ -77,3 +77,16 @@ def test_line_insert_refreshes_order_total(spark):
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_one_bad_line_refuses_its_order(spark, folder):
     assert_same(jobs.insert_lines_by_order(spark, sf_dir(folder)), duck(sf_dir(folder)), INSERT_LINES_BY_ORDER_SQL)
+
+
+def test_a_key_that_is_taken_refuses_the_batch(spark):
+    store = read_store(spark, sf_dir("sf0.01"))
+    taken = store.customers.where("customer_id is not null and email is not null").orderBy("customer_id").first()
+    # Made-up customers for the test: one repeats a stored id, one a stored address in capitals, one has no id.
+    rows = spark.createDataFrame([(taken.customer_id, "A", "B", "a@new.example"), (-1, "C", "D", taken.email.upper()),
+                                  (None, "E", "F", "e@new.example"), (-2, "G", "H", "g@new.example")],
+                                 "customer_id long, first_name string, last_name string, email string")
+    result = insert_rows(store, "customers", rows, NOW)
+    assert not result.accepted
+    assert {r.first_name: r.violations for r in result.checked.collect()} == {
+        "A": ["unique:customer_id"], "C": ["unique:email"], "E": ["not_null:customer_id"], "G": []}
