@@ -21,10 +21,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import math
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -40,6 +37,8 @@ SHINGLE = 5
 SIMILAR = 80
 # Classes that are searched together; larger groups are searched block by block.
 GROUP = 1_000
+# Short lists that are merged at a time.
+MERGED = 16
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 PIECE = 1 << 20
@@ -131,23 +130,36 @@ def listed_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "omit": np.repeat([p[2] for p in parts], sizes)})
 
 
-def merge_skip(lists: list[list[int]], needed: int) -> Iterator[tuple[int, int]]:
-    """DivideSkip: (member, lists it is in) for members in at least ``needed`` of the sorted lists."""
-    lists = sorted(lists, key=len)
-    longest = len(lists[-1]) if lists else 0
-    split = min(needed - 1, int(needed / (0.0085 * math.log2(longest + 1) + 1)))
-    short, long = lists[:len(lists) - split], lists[len(lists) - split:]
-    for member, run in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in run)
-        if count < needed - split:
-            continue
-        for left, entries in zip(range(len(long), 0, -1), long):
-            if count + left < needed:
-                break
-            at = bisect_left(entries, member)
-            count += at < len(entries) and entries[at] == member
-        if count >= needed:
-            yield member, count
+def heap_merge(lists: list[np.ndarray]) -> np.ndarray:
+    """Sorted lists as one: a heap gives the shortest ones, which are merged and put back as one list."""
+    heap = [(len(entries), number, entries) for number, entries in enumerate(lists)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        shortest = [heapq.heappop(heap) for _ in range(min(MERGED, len(heap)))]
+        merged = np.sort(np.concatenate([entries for _, _, entries in shortest]), kind="stable")
+        heapq.heappush(heap, (len(merged), shortest[0][1], merged))
+    return heap[0][2]
+
+
+def divide_skip(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Members in at least ``needed`` of the sorted lists, and in how many; the lists come shortest first.
+
+    The short lists are merged; the long ones are only probed for the members
+    that can still reach ``needed``.
+    """
+    split = min(needed - 1, int(needed / (0.0085 * math.log2(len(lists[-1]) + 1) + 1)))
+    merged = heap_merge(lists[:len(lists) - split])
+    first = np.flatnonzero(np.diff(merged, prepend=-1))
+    members, counts = merged[first], np.diff(first, append=len(merged))
+    for left, entries in zip(range(split, 0, -1), lists[len(lists) - split:]):
+        possible = counts + left >= needed
+        if not possible.all():
+            members, counts = members[possible], counts[possible]
+        if not len(members):
+            break
+        at = np.searchsorted(entries, members)
+        counts = counts + (entries[np.minimum(at, len(entries) - 1)] == members)
+    return members[counts >= needed], counts[counts >= needed]
 
 
 def link_group(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -156,11 +168,11 @@ def link_group(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
     A set is not searched for once it hangs together with the first one: a
     link between two components always has an end outside the first's.
     """
-    index = defaultdict(list)
-    tokens = [s.tolist() for s in sets]
-    for member, own in enumerate(tokens):
-        for token in own:
-            index[token].append(member)
+    sizes = np.array([len(s) for s in sets])
+    stops = np.cumsum(sizes)
+    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    inverted = np.repeat(np.arange(len(sets)), sizes)[np.argsort(token, kind="stable")]
+    ends = np.cumsum(holders)
     root = list(range(len(sets)))
 
     def find(member: int) -> int:
@@ -168,15 +180,20 @@ def link_group(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, in
             root[member] = member = root[root[member]]
         return member
 
-    for member, own in enumerate(tokens):
+    for member, size in enumerate(sizes.tolist()):
         if member and find(member) == find(0):
             continue
-        size = len(own)
-        lists = [index[token] for token in own]
-        for other, shared in merge_skip(lists, -(-SIMILAR * size // 100)):
-            if 100 * shared >= SIMILAR * (size + len(tokens[other]) - shared):
-                low, high = sorted((find(member), find(other)))
-                root[high] = low
+        own = token[stops[member] - size:stops[member]]
+        own, needed = own[holders[own] > 1], -(-SIMILAR * size // 100)
+        if len(own) < needed:
+            continue
+        own = own[np.argsort(holders[own], kind="stable")]
+        lists = [inverted[end - n:end] for end, n in zip(ends[own].tolist(), holders[own].tolist())]
+        others, shared = divide_skip(lists, needed)
+        similar = 100 * shared >= SIMILAR * (size + sizes[others] - shared)
+        for other in others[similar].tolist():
+            low, high = sorted((find(member), find(other)))
+            root[high] = low
     return [(classes[m], classes[find(m)]) for m in range(len(sets)) if find(m) != m]
 
 

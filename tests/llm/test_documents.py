@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,11 +175,13 @@ def test_large_groups_are_searched_in_blocks(spark):
     assert connected_components(links).groupBy("component").count().collect()[0]["count"] == 40
 
 
-def test_merge_skip_counts_every_list():
+def test_divide_skip_counts_every_list():
     lists = [sorted({(k * m) % 50 for m in range(1, 3 + k)}) for k in range(1, 30)]
     held = Counter(x for entries in lists for x in entries)
     for needed in range(1, 20):
-        assert dict(near_duplicates.merge_skip(lists, needed)) == {x: n for x, n in held.items() if n >= needed}
+        arrays = [np.array(entries) for entries in sorted(lists, key=len)]
+        members, counts = near_duplicates.divide_skip(arrays, needed)
+        assert dict(zip(members.tolist(), counts.tolist())) == {x: n for x, n in held.items() if n >= needed}
 
 
 def test_languages_and_texts_without_letters(spark):
