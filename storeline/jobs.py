@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeline.operators import (affinity, customers as customer_ops, hierarchy, ingest, pricing, quality,
                                  reports, reviews as review_ops, sales)
-from storeline.operators.feeds import late_arrivals as late_arrival_rows
+from storeline.operators.feeds import late_arrivals as late_arrival_rows, order_status_durations as status_stays
 from storeline.learning import models
 from storeline.operators import sketches
 from storeline.plans import apply_all, sql_interface as sql_surface, store_changes
@@ -371,3 +371,12 @@ def insert_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of inserting incoming lines order by order, all of an order's lines or none."""
     s = read_store(spark, data_dir)
     return ingest.insert_lines_by_order(_t(spark, data_dir, "incoming_items"), s.order_items, s.shop_orders, s.products)
+
+
+insert_rows = _change("insert_rows", store_changes.insert_rows)
+merge_duplicate_customers = _change("merge_duplicate_customers", store_changes.merge_duplicate_customers)
+
+
+def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status, and where they move to."""
+    return status_stays(_t(spark, data_dir, "status_updates"), _t(spark, data_dir, "shop_orders"))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from storeline.operators.changes import refreshed_totals
-from storeline.operators.dedupe import first_copies
+from storeline.operators.allocation import LARGEST_TOTAL
+from storeline.operators.changes import order_line_totals, refreshed_totals
+from storeline.operators.dedupe import distinct_lines, first_copies
 from storeline.operators.ids import id_bucket, next_id, number_consecutively
 from storeline.operators.quality import item_violations
+from storeline.schema import MONEY
 
 LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"]
 
@@ -108,3 +110,54 @@ SELECT request_id, outcome,
             + row_number() OVER (PARTITION BY outcome ORDER BY request_id) END::BIGINT AS order_item_id
 FROM j
 """
+
+
+def judge_statements(checked: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per order of ``checked`` lines: whether all its lines can be added, and its total with them.
+
+    A single line that breaks a rule refuses the order's lines, and so does a
+    total that an order cannot hold. Lines without an order are one statement.
+    """
+    amounts = ["order_id", "quantity", "unit_price", "discount"]
+    counted = checked.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
+                                              F.count_if(~F.col("valid")).alias("invalid_lines"))
+    sound = counted.where("invalid_lines = 0").select("order_id")
+    stored = distinct_lines(order_items.join(sound, "order_id", "left_semi"), cluster_by="order_id")
+    totals = order_line_totals(stored.select(*amounts).unionByName(
+        checked.join(sound, "order_id", "left_semi").select(*amounts)))
+    inserted = F.coalesce(F.col("computed_total").between(0, LARGEST_TOTAL), F.lit(False))
+    return (counted.join(totals, "order_id", "left")
+            .withColumn("outcome", F.when(inserted, "inserted").otherwise("refused"))
+            .withColumn("order_total", F.when(inserted, F.col("computed_total")).cast(MONEY)).drop("computed_total"))
+
+
+def statement_lines(checked: DataFrame, statements: DataFrame, first_item_id: Column | int) -> DataFrame:
+    """New order lines of the inserted statements, numbered in (order_id, request_id) order."""
+    added = checked.join(statements.where("outcome = 'inserted'").select("order_id"), "order_id", "left_semi")
+    return number_consecutively(added.drop("order_item_id"), "order_item_id",
+                                [F.col("order_id"), F.col("request_id")],
+                                id_bucket(F.col("order_id"), 4096), first_item_id).select(*LINE_COLUMNS)
+
+
+INSERT_ROWS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM incoming_items),
+v AS (SELECT *, coalesce(order_id IN (SELECT order_id FROM shop_orders)
+        AND product_id IN (SELECT product_id FROM products)
+        AND quantity > 0 AND unit_price >= 0 AND (discount IS NULL OR discount BETWEEN 0 AND 100), false) AS valid
+      FROM i),
+s AS (SELECT order_id, count(*) AS lines, count(*) FILTER (NOT valid) AS invalid_lines FROM v GROUP BY order_id),
+l AS (SELECT order_id, quantity, unit_price, discount FROM (SELECT DISTINCT * FROM order_items)
+      UNION ALL SELECT order_id, quantity, unit_price, discount FROM v),
+t AS (SELECT order_id, round(coalesce(sum(quantity * unit_price * (1 - discount * 0.01)), 0), 2) AS total
+      FROM l WHERE order_id IN (SELECT order_id FROM s WHERE invalid_lines = 0) GROUP BY order_id),
+d AS (SELECT s.*, t.total, coalesce(t.total BETWEEN 0 AND 99999999.99, false) AS ok
+      FROM s LEFT JOIN t ON t.order_id = s.order_id),
+n AS (SELECT v.order_id, row_number() OVER (ORDER BY v.order_id, v.request_id) AS place
+      FROM v JOIN d ON d.order_id = v.order_id WHERE d.ok)
+SELECT order_id, lines::BIGINT AS lines, invalid_lines::BIGINT AS invalid_lines,
+       CASE WHEN ok THEN 'inserted' ELSE 'refused' END AS outcome,
+       ((SELECT coalesce(max(order_item_id), 0) FROM order_items)
+        + (SELECT min(place) FROM n WHERE n.order_id = d.order_id))::BIGINT AS first_item_id,
+       CASE WHEN ok THEN total END::DECIMAL(10,2) AS order_total
+FROM d
+"""

@@ -8,10 +8,15 @@ scans the written decisions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storeline.operators import allocation, changes, ingest, reports
+from storeline.operators import accounts, allocation, changes, ingest, reports
+from storeline.operators.dedupe import first_copies
 from storeline.operators.ids import next_id
+from storeline.operators.inserts import apply_defaults
+from storeline.operators.quality import item_violations
 from storeline.plans.writes import materialize, write_table
 from storeline.schema import ENTITY_TABLES, STOCK_ALERTS_SCHEMA
 from storeline.sources.tables import check_columns, read_table, table_path
@@ -213,3 +218,38 @@ def validate_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     from storeline.operators.quality import validate_store as violations
     from storeline.sources.tables import read_store
     return materialize(violations(read_store(spark, data_dir)), f"{out_dir}/violations")
+
+
+def insert_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Insert the incoming lines of each order as one statement, which a single bad line refuses.
+
+    Columns that the feed leaves out take their declared defaults. Writes the
+    new lines, the orders with their new totals, and a quarantine of refused
+    statements with what each line breaks.
+    """
+    items, orders = _t(spark, data_dir, "order_items"), _t(spark, data_dir, "shop_orders")
+    rows = apply_defaults(first_copies(_t(spark, data_dir, "incoming_items")), "order_items", dt.datetime.now())
+    checked = materialize(item_violations(rows, orders, _t(spark, data_dir, "products")), f"{out_dir}/checked")
+    statements = materialize(ingest.judge_statements(checked, items), f"{out_dir}/statements")
+    added = materialize(ingest.statement_lines(checked, statements, next_id(items, "order_item_id")),
+                        f"{out_dir}/order_items_added")
+    inserted = statements.where("outcome = 'inserted'")
+    write_table(changes.with_new_totals(orders, inserted.withColumnRenamed("order_total", "total_amount")),
+                f"{out_dir}/shop_orders")
+    refused = statements.where("outcome = 'refused'").select(F.col("order_id").alias("_refused"))
+    write_table(checked.join(refused, F.col("order_id").eqNullSafe(F.col("_refused")), "left_semi")
+                .drop("valid", "order_item_id"), f"{out_dir}/quarantine")
+    first = added.groupBy("order_id").agg(F.min("order_item_id").alias("first_item_id"))
+    return (statements.join(first, "order_id", "left")
+            .select("order_id", "lines", "invalid_lines", "outcome", "first_item_id", "order_total"))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge accounts that share an email; write customers, orders and reviews with the kept accounts only."""
+    customers = _t(spark, data_dir, "customers")
+    merges = materialize(accounts.accounts_to_merge(customers), f"{out_dir}/merges")
+    write_table(customers.join(merges, "customer_id", "left_anti").select(*customers.columns), f"{out_dir}/customers")
+    moved = {name: _t(spark, data_dir, name) for name in ("shop_orders", "reviews")}
+    for name, table in moved.items():
+        write_table(accounts.with_kept_customers(table, merges), f"{out_dir}/{name}")
+    return accounts.merge_counts(merges, moved["shop_orders"], moved["reviews"])

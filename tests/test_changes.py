@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeline import jobs
-from storeline.operators import allocation, changes, feeds, ingest
+from storeline.operators import accounts, allocation, changes, feeds, ingest
 from storeline.plans import store_changes
 from storeline.session import work_dir
-from storeline.sources.tables import read_table
+from storeline.sources.tables import read_store, read_table, write_store
 from tests import bruteforce
 from tests.util import assert_same, duck, sf_dir
 
@@ -23,6 +23,9 @@ SQL_CASES = [
     (jobs.ingest_order_items, ingest.INGEST_ORDER_ITEMS_SQL),
     (jobs.order_total_drift, changes.ORDER_TOTAL_DRIFT_SQL),
     (jobs.late_arrivals, feeds.LATE_ARRIVALS_SQL),
+    (jobs.order_status_durations, feeds.ORDER_STATUS_DURATIONS_SQL),
+    (jobs.merge_duplicate_customers, accounts.MERGE_DUPLICATE_CUSTOMERS_SQL),
+    (jobs.insert_rows, ingest.INSERT_ROWS_SQL),
     (jobs.export_monthly_order_details, store_changes.EXPORT_MONTHLY_ORDER_DETAILS_SQL),
 ]
 
@@ -203,3 +206,26 @@ def test_orders_exist_only_from_their_creation_time(spark):
                                   "quantity int, unit_price decimal(10,2), discount decimal(5,2)")
     checked = {r.request_id: r.violations for r in item_violations(lines, orders, products, "_created").collect()}
     assert "fk:order_id" in checked[1] and "fk:order_id" not in checked[2]
+
+
+def test_merged_accounts_keep_every_order_and_merge_once(spark, tmp_path):
+    base, out, again = sf_dir("sf0.01"), str(tmp_path / "merged"), str(tmp_path / "again")
+    merged = store_changes.merge_duplicate_customers(spark, base, out).count()
+    before, after = read_store(spark, base), read_store(spark, base, out)
+    assert merged > 0 and after.customers.count() == before.customers.count() - merged
+    assert after.shop_orders.count() == before.shop_orders.count()
+    assert after.reviews.count() == before.reviews.count()
+    write_store(after, again)
+    assert store_changes.merge_duplicate_customers(spark, again, str(tmp_path / "second")).count() == 0
+
+
+def test_inserted_statements_are_in_the_store_and_refused_ones_in_quarantine(spark, tmp_path):
+    base, out = sf_dir("sf0.01"), str(tmp_path / "inserted")
+    statements = store_changes.insert_rows(spark, base, out)
+    lines = {r.outcome: r.n for r in statements.groupBy("outcome").agg(F.sum("lines").alias("n")).collect()}
+    before, after = read_store(spark, base), read_store(spark, base, out)
+    assert after.order_items.count() == before.order_items.count() + lines["inserted"]
+    assert spark.read.parquet(f"{out}/quarantine").count() == lines["refused"]
+    wrong = (statements.where("outcome = 'inserted'").join(after.shop_orders, "order_id")
+             .where("not order_total <=> total_amount"))
+    assert wrong.count() == 0
