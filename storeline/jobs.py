@@ -16,7 +16,7 @@ from storeline.operators import (affinity, customers as customer_ops, hierarchy,
 from storeline.operators.feeds import late_arrivals as late_arrival_rows, order_status_durations as status_stays
 from storeline.learning import models
 from storeline.operators import sketches
-from storeline.plans import apply_all, sql_interface as sql_surface, store_changes
+from storeline.plans import apply_all, sql_interface as sql_surface, store_changes, valid_store
 from storeline.streaming import continuous
 from storeline.session import work_dir
 from storeline.sources.tables import read_store, read_table
@@ -294,6 +294,7 @@ stream_category_sales = _stream("stream_category_sales")
 stream_status_updates = _stream("stream_status_updates")
 stream_order_totals = _stream("stream_order_totals")
 stream_place_orders = _stream("stream_place_orders")
+stream_deduct_stock = _stream("stream_deduct_stock")
 stream_ingest_order_items = _stream("stream_ingest_order_items")
 
 
@@ -373,6 +374,7 @@ def insert_lines_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.insert_lines_by_order(_t(spark, data_dir, "incoming_items"), s.order_items, s.shop_orders, s.products)
 
 
+build_valid_store = _change("build_valid_store", valid_store.build_valid_store)
 insert_rows = _change("insert_rows", store_changes.insert_rows)
 merge_duplicate_customers = _change("merge_duplicate_customers", store_changes.merge_duplicate_customers)
 

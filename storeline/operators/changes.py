@@ -16,7 +16,7 @@ from storeline.functions.status import is_valid_status
 from storeline.functions.text import fold_key
 from storeline.operators.dedupe import distinct_lines, first_copies
 from storeline.operators.fold import ordered_stock_fold
-from storeline.operators.ids import number_consecutively, time_bucket
+from storeline.operators.ids import id_bucket, number_consecutively, time_bucket
 from storeline.operators.quality import item_violations
 from storeline.schema import LOW_STOCK_THRESHOLD, MONEY
 
@@ -234,9 +234,11 @@ WHERE c.value >= 0 AND c.value < 5
 
 
 def decide_stock_deductions(stock_changes: DataFrame, products: DataFrame,
-                            chunk_seconds: int = 3600) -> DataFrame:
+                            chunk_seconds: int = 3600, by_arrival: bool = False) -> DataFrame:
     """Each request as 'take value off stock', per product in (request_ts, request_id) order.
 
+    ``by_arrival`` decides in request_id order instead, as a stream does.
+
     unknown_product, invalid_value (NULL value or NULL stock), negative_stock
     (refused, stock unchanged) or deducted; a negative value adds stock.
     """
@@ -247,8 +249,9 @@ def decide_stock_deductions(stock_changes: DataFrame, products: DataFrame,
     refused = d.where(F.col("outcome").isNotNull()).withColumn("stock_after", F.lit(None).cast("int"))
     stocks = products.where(F.col("stock_qty").isNotNull()) \
         .select("product_id", F.col("stock_qty").alias("stock"))
+    order = {"ts": "request_id", "chunk": id_bucket(F.col("request_id"), 4096)} if by_arrival else {}
     folded = ordered_stock_fold(d.where(F.col("outcome").isNull()), stocks, key="product_id",
-                                amount="value", chunk_seconds=chunk_seconds)
+                                amount="value", chunk_seconds=chunk_seconds, **order)
     folded = (folded.withColumn("outcome", F.when(F.col("accepted"), "deducted")
                                 .otherwise("negative_stock")).drop("accepted"))
     return refused.unionByName(folded)

@@ -18,10 +18,11 @@ from storeline.functions.money import line_amount, to_cents
 from storeline.functions.status import is_valid_status
 from storeline.functions.timefmt import hour_start
 from storeline.operators import allocation
+from storeline.operators.changes import decide_stock_deductions
 from storeline.operators.dedupe import distinct_lines
 from storeline.operators.ids import id_bucket, number_consecutively
 from storeline.operators.quality import item_violations
-from storeline.schema import MONEY, STOCK_ALERTS_SCHEMA
+from storeline.schema import FEED_SCHEMAS, MONEY, STOCK_ALERTS_SCHEMA
 from storeline.sources.tables import read_table
 from storeline.streaming.core import EpochTable, read_feed_stream, run_available, upsert
 
@@ -247,6 +248,42 @@ def stock_alerts_by_arrival(placed: DataFrame, threshold: int, first_alert_id) -
                     F.col("stock_after").alias("stock_qty"), F.col("request_ts").alias("alert_time")))
 
 
+def stream_deduct_stock(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
+                        max_files_per_trigger: int | None = None, threshold: int = 5) -> DataFrame:
+    """Take amounts off stock as they arrive, carrying remaining stock per product across micro-batches.
+
+    Requests are decided in request_id order against what all earlier ones
+    left. Each micro-batch appends its decisions and alerts; the products with
+    their current stock are written when the available input is processed.
+    """
+    products = read_table(spark, data_dir, "products")
+    remaining = EpochTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "versions")
+    counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
+    decisions = EpochTable(spark, f"{out_dir}/decisions", T.StructType([
+        *FEED_SCHEMAS["stock_changes"].fields, T.StructField("product_name", T.StringType()),
+        T.StructField("outcome", T.StringType()), T.StructField("stock_after", T.IntegerType())]), "parts")
+
+    def stock_now(left: DataFrame) -> DataFrame:
+        return (products.join(left, "product_id", "left")
+                .withColumn("stock_qty", F.coalesce("remaining", "stock_qty")).select(*products.columns))
+
+    def write_batch(batch: DataFrame, epoch: int) -> None:
+        left, done = remaining.before(epoch), _counters(counters, epoch).first()
+        decided = decisions.write(decide_stock_deductions(batch, stock_now(left), by_arrival=True), epoch)
+        deducted = decided.where("outcome = 'deducted'")
+        path = f"{out_dir}/stock_alerts/epoch={epoch}"
+        stock_alerts_by_arrival(deducted, threshold, done.alerts + 1).write.mode("overwrite").parquet(path)
+        touched = deducted.groupBy("product_id").agg(F.max_by("stock_after", "request_id").alias("remaining"))
+        remaining.write(upsert(left, touched, ["product_id"]), epoch)
+        alerts = done.alerts + spark.read.schema(STOCK_ALERTS_SCHEMA).parquet(path).count()
+        counters.write(spark.createDataFrame([(0, alerts, 0)], _COUNTERS), epoch)
+
+    stream = _feed(spark, feed_dir, "stock_changes", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
+    stock_now(remaining.current()).write.mode("overwrite").parquet(f"{out_dir}/products")
+    return decisions.current().select("request_id", "outcome", "stock_after")
+
+
 def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Insert incoming lines continuously: validate, quarantine, number, append, refresh totals.
