@@ -382,3 +382,9 @@ merge_duplicate_customers = _change("merge_duplicate_customers", store_changes.m
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders stay in each status, and where they move to."""
     return status_stays(_t(spark, data_dir, "status_updates"), _t(spark, data_dir, "shop_orders"))
+
+
+def stock_ledger_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily opening and closing stock per product from placements and stock settings."""
+    return apply_all.stock_ledger_by_day(*[_t(spark, data_dir, name) for name in
+                                           ("order_requests", "stock_changes", "products", "customers")])

@@ -249,3 +249,32 @@ def stock_reconciliation(spark: SparkSession, data_dir: str, out_dir: str) -> Da
             .withColumn("closing_stock", closing.cast("int"))
             .join(stored.select("product_id", F.col("stock_qty").alias("stored_stock")), "product_id")
             .withColumn("matches", F.col("closing_stock").eqNullSafe(F.col("stored_stock"))))
+
+
+# Taken off the ids of stock settings, so that they come before all placements of the same moment.
+_SETTINGS_FIRST = 1 << 62
+
+
+def stock_ledger_by_day(order_requests: DataFrame, stock_changes: DataFrame, products: DataFrame,
+                        customers: DataFrame) -> DataFrame:
+    """Opening and closing stock per product and day with an accepted placement or setting.
+
+    Both feeds are decided together in time order, settings first at equal
+    times. ``adjustment`` is what the day's settings changed, NULL where the
+    opening stock is unknown.
+    """
+    earlier = stock_changes.withColumn("request_id", F.col("request_id") - F.lit(_SETTINGS_FIRST))
+    placements, settings = stock_timeline(order_requests, earlier, products, customers)
+    event = ["product_id", "request_ts", "request_id", "stock_after"]
+    updates = (placements.where("outcome = 'placed'").select(*event, F.col("quantity").alias("_placed"))
+               .unionByName(settings.where("outcome = 'set'").select(*event, F.lit(None).cast("int").alias("_placed"))))
+    days = (updates.groupBy("product_id", F.to_date("request_ts").alias("day"))
+            .agg(F.max_by("stock_after", F.struct(*_ORDER)).alias("closing_stock"),
+                 F.coalesce(F.sum("_placed"), F.lit(0)).alias("units_placed"),
+                 F.count_if(F.col("_placed").isNull()).alias("settings")))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    opening = F.when(F.row_number().over(by_day) == 1, F.col("stock_qty")).otherwise(F.lag("closing_stock").over(by_day))
+    return (days.join(products.select("product_id", "stock_qty"), "product_id").withColumn("opening_stock", opening)
+            .select("product_id", "day", "opening_stock", "units_placed", "settings",
+                    (F.col("closing_stock").cast("long") - F.col("opening_stock") + F.col("units_placed"))
+                    .alias("adjustment"), "closing_stock"))
