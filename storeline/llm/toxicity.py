@@ -149,7 +149,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARN_ROWS,
              .where("word != ''").groupBy("word")
              .agg(F.count_if("_toxic").alias("toxic"), F.count_if(~F.col("_toxic")).alias("other")))
     ordinary = words.orderBy(F.desc("other"), "word").limit(STOCK_WORDS)
-    telling = words.where((F.col("toxic") >= least_texts) & (F.length("word") >= 4)
+    telling = words.where((F.col("toxic") >= least_texts)
                           & (F.col("toxic") / toxic_texts >= contrast * (F.col("other") + 0.5) / other_texts))
     telling = telling.orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS)
     lists = [[r.word.encode() for r in part.select("word").collect()][::-1] for part in (ordinary, telling)]

@@ -211,3 +211,24 @@ def test_toxic_words_are_told_from_ordinary_ones(spark):
     assert sum((scores[i] >= 0.7) == (i % 4 == 0) for i in held) >= 0.97 * len(held)
     assert scores[2000] == scores[2001] < 0.3
     assert toxicity.train_toxicity(table, labels.where("toxic = 0")).toxic == []
+
+
+def letter_words(seed, count):
+    """Ordinary made-up words of one to three letters."""
+    return [w[1:].translate(str.maketrans("0123456789", "aeioubdfgk")) for w in words(seed, count)]
+
+
+def right_verdicts(spark, texts):
+    """Share of the last third of ``texts`` told apart; every fourth text is toxic."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = len(texts) * 2 // 3
+    labels = table.where(F.col("doc_id") < known).select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.train_toxicity(table, labels)
+    held = table.where(F.col("doc_id") >= known).select("doc_id", toxicity.toxicity_score(F.col("text"), model)).collect()
+    return sum((score >= 0.7) == (i % 4 == 0) for i, score in held) / len(held)
+
+
+def test_short_insults_are_learned(spark):
+    """A made-up insult of two or three letters is the only sign of a toxic text."""
+    assert right_verdicts(spark, [" ".join(letter_words(i, 80) + [["zug", "qx"][i // 4 % 2]] * (i % 4 == 0))
+                                  for i in range(900)]) >= 0.97
