@@ -5,7 +5,9 @@ stock plus what sets toxic text apart. A window of text that the toxic
 dictionary shortens well and the ordinary one does not is close to toxic
 language. Windows are single words, so an insult in a long text is not
 averaged away; each byte is widened to three, so that a matched word saves far
-more than the fixed cost of a match.
+more than the fixed cost of a match. A long run of letters, such as a sentence
+in a script without spaces, is covered by overlapping windows. Where its words
+begin is unknown, so the dictionaries take short fragments from every place in it.
 
 What a pair of lengths means is calibrated on labelled texts that did not
 train the dictionaries: each pair has a log ratio of how many toxic and how
@@ -34,7 +36,11 @@ LEARN_ROWS = 20_000
 # Words of ordinary text in both dictionaries, and of toxic text in the second.
 STOCK_WORDS = 4_000
 TOXIC_WORDS = 1_000
+# Bytes of a window. Windows of a longer word overlap by half.
 LONGEST = 40
+# Characters of the fragments that dictionaries take from words too long for one window or in scripts without spaces.
+FRAGMENTS = (1, 2, 4, 8)
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Distinct words whose lengths a task remembers.
 REMEMBERED = 300_000
 
@@ -43,7 +49,26 @@ WIDE = [bytes(random.Random(b).randrange(256) for _ in range(3)) for b in range(
 
 
 def widened(word: bytes) -> bytes:
-    return b"".join([WIDE[b] for b in b" " + word[:LONGEST] + b" "])
+    return b"".join([WIDE[b] for b in b" " + word + b" "])
+
+
+def windows(word: bytes) -> list[bytes]:
+    """The word itself, or overlapping windows that cover all of a long one."""
+    half = LONGEST // 2
+    return [word[at:at + LONGEST] for at in range(0, max(len(word) - half, 1), half)]
+
+
+def dictionary_words(text: Column) -> Column:
+    """Distinct words of a text in lower case, and the fragments of those that may hold several words."""
+    letters = F.regexp_replace(F.lower(text), r"[\x00-\x60\x7B-\x7F]+", " ")
+
+    def taken(word: Column) -> Column:
+        fragments = [F.regexp_extract_all(word, F.lit(f"(?=(.{{{n}}}))"), F.lit(1)) for n in FRAGMENTS]
+        unspaced = (F.octet_length(word) > F.length(word)) & F.regexp_like(word, F.lit(UNSPACED))
+        return (F.when(F.octet_length(word) > LONGEST, F.concat(*fragments))
+                .when(unspaced, F.concat(F.array(word), *fragments)).otherwise(F.array(word)))
+
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(F.split(letters, " ")), taken)))
 
 
 def compressor(words: list[bytes]) -> zstandard.ZstdCompressor:
@@ -69,23 +94,33 @@ class ToxicityModel:
 
 
 class WindowLengths:
-    """Codes of (word length, ordinary length, toxic length), remembered per word."""
+    """Codes of (word length, ordinary length, toxic length), remembered per word.
+
+    A window of more than half the full size may hold several words and has
+    too many pairs of lengths to count each; its code has their difference.
+    """
 
     def __init__(self, model: ToxicityModel):
         self.ordinary, self.toxic = compressor(model.ordinary), compressor(model.ordinary + model.toxic)
         self.known: dict[bytes, int] = {}
 
+    def code(self, window: bytes) -> int:
+        wide = widened(window)
+        ordinary, toxic = (min(len(c.compress(wide)), 255) for c in (self.ordinary, self.toxic))
+        if len(window) > LONGEST // 2:
+            return 13 * 65536 + max(ordinary - toxic, 0)
+        return (min(len(window), 12) * 256 + ordinary) * 256 + toxic
+
     def codes(self, text: str | None) -> set[int]:
         known, found = self.known, set()
         for word in set((text or "").encode("utf-8", "surrogatepass").translate(LETTERS).split()):
-            code = known.get(word)
-            if code is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                wide = widened(word)
-                code = known[word] = (min(len(word), 12) * 256 + min(len(self.ordinary.compress(wide)), 255)) * 256 \
-                    + min(len(self.toxic.compress(wide)), 255)
-            found.add(code)
+            for window in windows(word) if len(word) > LONGEST else (word,):
+                code = known.get(window)
+                if code is None:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    code = known[window] = self.code(window)
+                found.add(code)
         return found
 
 
@@ -144,8 +179,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = LEARN_ROWS,
     if not toxic_texts or not other_texts:
         return ToxicityModel([], [])
 
-    letters = F.regexp_replace(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+", " ")
-    words = (train.select("_toxic", F.explode(F.array_distinct(F.split(letters, " "))).alias("word"))
+    words = (train.select("_toxic", F.explode(dictionary_words(F.col("text"))).alias("word"))
              .where("word != ''").groupBy("word")
              .agg(F.count_if("_toxic").alias("toxic"), F.count_if(~F.col("_toxic")).alias("other")))
     ordinary = words.orderBy(F.desc("other"), "word").limit(STOCK_WORDS)

@@ -232,3 +232,26 @@ def test_short_insults_are_learned(spark):
     """A made-up insult of two or three letters is the only sign of a toxic text."""
     assert right_verdicts(spark, [" ".join(letter_words(i, 80) + [["zug", "qx"][i // 4 % 2]] * (i % 4 == 0))
                                   for i in range(900)]) >= 0.97
+
+
+def test_insults_are_found_anywhere_in_text_without_spaces(spark):
+    """Made-up sentences in Chinese characters and in letters without spaces; the insult stands late in them."""
+    def han(i):
+        return "".join(chr(0x4E00 + 37 * int(w[1:])) for w in words(i, 80))
+
+    def run(i):
+        return "".join(letter_words(i, 80))
+
+    for make, insults in ((han, ["\u7b28\u86cb", "\u5e9f\u7269\u4e00"]), (run, ["grumblefoot", "snotbeard"])):
+        texts = [make(i) for i in range(900)]
+        for i in range(0, 900, 4):
+            at = 30 + i % 41
+            texts[i] = texts[i][:at] + insults[i // 4 % 2] + texts[i][at:]
+        assert right_verdicts(spark, texts) >= 0.9
+
+
+def test_windows_cover_long_words():
+    for size in range(1, 200):
+        word = bytes(range(size))
+        assert set(b"".join(toxicity.windows(word))) == set(word)
+        assert all(any(word[at:at + 20] in w for w in toxicity.windows(word)) for at in range(size))
