@@ -40,10 +40,12 @@ INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i
     ruby s samp small source span strike strong sub sup time tt u var wbr""".split())
 VOID = set("area base col embed hr input link meta param track".split())
 HIDDEN = "script|style|noscript|template|textarea|title|select|svg|iframe|object"
+# Drawings and embedded objects that end with their own tag; a slash at the end of an unquoted value does not close.
+EMPTY = r"""<(?:svg|object)(?=[\s/])(?:\s++|/(?!>)|[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+/>"""
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|{EMPTY}|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*>""",
     re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)

@@ -50,6 +50,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert "Home" not in main_text.main_text(unmarked, model)
 
 
+def test_only_hidden_elements_are_left_out():
+    def text(html):
+        return " ".join(node.text for node in main_text.parse_page(html) if node.text)
+
+    for tag in ('<svg class="icon" />', "<svg/>", "<object data='a>b'/>", "<title-bar>", '<select-menu id="m">'):
+        assert text(f"<p>Before {tag} and after.</p><p>Next.</p><svg><text>x</text></svg>").split() \
+            == ["Before", "and", "after.", "Next."], tag
+    for hidden in ("<svg viewBox='0 0 1 1'><path d='M0'/>x</svg>", "<object data=a/>x</object>", "<script/>x</script>",
+                   "<title>x</title>", "<select\nid=a><option>x</select>"):
+        assert text(f"<p>Before {hidden} and after.</p>") == "Before and after.", hidden
+
+
 def test_marginals_equal_the_sum_over_all_labellings():
     nodes = main_text.parse_page("<div><p>One.</p><ul><li><a>x</a></li></ul></div><p>Two words.</p>")
     model = main_text.build_model(main_text.count_signs([page("<p>Some words here.</p>")]))
