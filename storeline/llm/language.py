@@ -22,7 +22,7 @@ from storeline.llm.common import read_corpus_table
 
 PLACES = 4096
 CENTROIDS = 4
-# Texts per language that are clustered, on average; document frequencies cover all texts.
+# Distinct texts per language that are clustered, on average; document frequencies cover all texts.
 LEARN_PER_LANGUAGE = 1_500
 UNKNOWN = "und"
 # Share of the clustered texts that lies beyond the rejection distance.
@@ -102,8 +102,9 @@ def train_languages(docs: DataFrame, per_language: int = LEARN_PER_LANGUAGE,
                     centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from ``docs`` (text, lang). Rows without a text or a language are left out.
 
-    Each language is clustered by one task, from about ``per_language`` texts
-    chosen by their hashes.
+    Each language is clustered by one task, from about ``per_language`` distinct
+    texts chosen by their hashes. Copies of a text count once there, so they
+    neither crowd out a language's other texts nor fill the task.
     """
     known = docs.select("text", "lang").where("text is not null and lang is not null")
     texts, seen = document_frequencies(known)
@@ -117,11 +118,11 @@ def train_languages(docs: DataFrame, per_language: int = LEARN_PER_LANGUAGE,
         least = float(np.quantile(np.max(table @ found.T, axis=1), REJECTED))
         return pd.DataFrame({"lang": batch["lang"].iloc[0], "centre": list(found), "least": least})
 
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = dict(known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))]) \
         if sizes else F.lit(None)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rows = (known.where(draw < share[F.col("lang")]).groupBy("lang")
+    rows = (known.where(draw < share[F.col("lang")]).distinct().groupBy("lang")
             .applyInPandas(centres, "lang string, centre array<float>, least double").collect()) if sizes else []
     rows.sort(key=lambda r: r.lang)
     return LanguageModel([r.lang for r in rows], np.array([r.centre for r in rows], np.float32).reshape(-1, PLACES),

@@ -198,6 +198,16 @@ def test_languages_and_texts_without_letters(spark):
         == {"und"}
 
 
+def test_a_language_of_copies_is_learned(spark):
+    """Made-up languages; nearly all texts of one are copies of a single text."""
+    rows = [("ka kalo kami kaso", "aa")] * 2000 + [(" ".join("zu" + w for w in words(i, 30)), "bb") for i in range(60)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train_languages(table, per_language=20)
+    assert set(model.languages) == {"aa", "bb"}
+    found = table.select("lang", language.identify(spark, model)("text").alias("f")).where("lang != f.lang")
+    assert found.count() == 0
+
+
 def test_toxic_words_are_told_from_ordinary_ones(spark):
     """Made-up insults in every fourth text; texts kept from training are scored."""
     insults = ["grumblefoot", "snotbeard", "wartface"]
