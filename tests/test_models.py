@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeline import jobs
 from storeline.learning import models
-from storeline.operators import sketches
+from storeline.operators import affinity, sketches
 from storeline.sources.tables import read_table
 from tests.util import assert_same, duck, sf_dir
 
@@ -105,6 +105,22 @@ def test_recommendations_exclude_owned_and_rank(spark):
     assert rec.groupBy("customer_id", "rank").count().where("count > 1").count() == 0
 
 
+def test_owner_of_all_near_neighbours_still_gets_ten(spark):
+    """Customers 1 to 5 own one tight group of 40 products; customer 6 links it to others."""
+    owned = {c: list(range(1, 41)) for c in range(1, 6)} | {6: [1, *range(101, 113)]}
+    orders = spark.createDataFrame([(c, c) for c in owned], "order_id long, customer_id long")
+    lines = [(c, p) for c, bought in owned.items() for p in bought]
+    items = spark.createDataFrame([(i, *line) for i, line in enumerate(lines)],
+                                  "order_item_id long, order_id long, product_id long")
+    products = spark.createDataFrame([(p, p != 101) for p in {p for _, p in lines}], "product_id long, is_active boolean")
+    reviews = spark.createDataFrame([], "customer_id long, product_id long, rating int")
+    near = affinity.similar_products(items, orders, k=30, eligible=products.where("is_active").select("product_id"))
+    found = models.product_recommendations(orders, items, products, reviews, near)
+    got = {c: [r.product_id for r in found.where(F.col("customer_id") == c).orderBy("rank").collect()] for c in (1, 6)}
+    assert got[1] == list(range(102, 112))
+    assert len(got[6]) == 10 and not set(got[6]) & set(owned[6])
+
+
 def test_demand_forecast_beats_zero_on_holdout(spark):
     """Forecast four weeks from history before them and compare with what sold."""
     d = sf_dir("sf0.1")
