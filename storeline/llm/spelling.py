@@ -59,10 +59,11 @@ def count_words(docs: DataFrame, min_letters: int = 6, min_count: int = 5) -> Da
                 if text:
                     counts.update(long_run.findall(lower_ascii(text)))
                     read += len(text)
-                if read > COUNTED:
+                if read > COUNTED and counts:
                     yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
                     counts, read = Counter(), 0
-        yield pd.DataFrame({"word": list(counts.keys()), "n": pd.Series(list(counts.values()), dtype="int64")})
+        if counts:
+            yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
 
     return (docs.select("text").mapInPandas(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
@@ -222,7 +223,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
             return roots
 
 
-def spelling_forms(words: DataFrame, times: int = 5) -> DataFrame:
+def spelling_forms(words: DataFrame, times: int = 5, sample: int = SAMPLE, cell: int = CELL) -> DataFrame:
     """The likelier spelling of every word in ``words`` (word, n).
 
     ``form`` is the most frequent near word, the first in code-point order of
@@ -232,7 +233,7 @@ def spelling_forms(words: DataFrame, times: int = 5) -> DataFrame:
     gives an empty one.
     """
     words = cut_lineage(words.select("word", "n"))
-    best = (near_words(words).groupBy("word")
+    best = (near_words(words, sample, cell).groupBy("word")
             .agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct(-F.col("near_n"), F.col("near"))).alias("_best"))
             .select(F.col("word").alias("_word"), "n_near", F.col("_best.near").alias("near"),
                     (-F.col("_best.col1")).alias("near_n")))
