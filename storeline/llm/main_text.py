@@ -5,7 +5,9 @@ not; what a node looks like (tag, words of its class, length, links) speaks
 for one or the other, and a child tends to be what its parent is. Messages
 passed up and then down the tree (sum-product) give each node's exact
 probability of being content, so a bare paragraph is judged by what surrounds
-it and a menu inside an article by what it is.
+it and a menu inside an article by what it is. What stands in an article
+belongs to it, however short or full of links, unless it is marked as something
+else: lists, tables, quotes and linked paragraphs stay with their article.
 
 The probabilities are counted on pages whose authors marked the article with
 ``<article>`` or ``<main>``. Each such page is counted twice, the second time
@@ -36,6 +38,11 @@ BOILERPLATE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcr
     disqus footer form header login menu modal nav navbar navigation newsletter notice pagination popup promo related
     reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 CONTENT_WORDS = set("article body content entry main post story text".split())
+# Blocks that articles may hold besides paragraphs, also where no training page shows one.
+PLAIN = set("""blockquote caption dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol pre section table tbody td tfoot
+    th thead tr ul""".split())
+# How often they are taken to be in articles at least, for every paragraph there.
+PLAIN_SHARE = 0.1
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark picture q rp rt
     ruby s samp small source span strike strong sub sup time tt u var wbr""".split())
 VOID = set("area base col embed hr input link meta param track".split())
@@ -110,7 +117,7 @@ def signs(node: Node, marks: bool = True) -> list[str]:
     """What a node shows to the model; ``marks`` false hides the author's own division of the page."""
     if node.tag == "text":
         return [f"length {min(len(node.text), 2000).bit_length()}", f"linked {4 * node.linked // (len(node.text) + 1)}",
-                f"sentence {node.text[-1] in '.!?…。'}"]
+                f"sentence {node.text[-1] in '.!?…。'}", f"copyright {'©' in node.text}"]
     if not marks:
         return [f"tag {'div' if node.tag in MARKS else node.tag}"]
     return [f"tag {node.tag}", *(f"name {name}" for name in node.names)]
@@ -156,9 +163,11 @@ def build_model(counts: Counter) -> TreeModel:
     """Smoothed odds. Names and tags with a well-known meaning start with twenty sightings of it."""
     known = {f"name {w}": (20, 0) for w in BOILERPLATE_WORDS} | {f"name {w}": (0, 5) for w in CONTENT_WORDS}
     known |= {f"tag {t}": (0, 20) if t in ARTICLE else (20, 0) for t in MARKS}
-    odds = {}
+    odds, counts = {}, counts.copy()
+    for tag in PLAIN:
+        counts[f"tag {tag}", True] = max(counts[f"tag {tag}", True], int(PLAIN_SHARE * counts["tag p", True]))
     for sign in {s for s, _ in counts} | set(known):
-        kind = "kind text" if sign.split()[0] in ("length", "linked", "sentence") else "kind element"
+        kind = "kind text" if sign.split()[0] in ("length", "linked", "sentence", "copyright") else "kind element"
         other, content = known.get(sign, (0, 0))
         totals = [counts[kind, c] + 40 for c in (False, True)]
         odds[sign] = math.log((counts[sign, True] + content + 1) / totals[1]) \
@@ -197,11 +206,46 @@ def content_marginals(nodes: list[Node], model: TreeModel) -> list[float]:
     return marginals
 
 
+def marked_as_other(node: Node, model: TreeModel) -> bool:
+    """Whether a node's own tag or names say that it is not part of the text around it."""
+    return node.tag in MARKS - ARTICLE or sum(model.odds.get(f"name {name}", 0.0) for name in node.names) < -1
+
+
+def content_nodes(nodes: list[Node], model: TreeModel) -> list[bool]:
+    """Which nodes are content: by their chance, except where they lie in something that settles it.
+
+    A block that holds paragraphs, or is marked as an article, is content if
+    most of its text is. All that lies in such a block stays with it, unless it
+    is marked as something else. A block around article and menu may look like
+    content too, so what is mostly links is judged by its chance there. What
+    lies in a marked menu, footer or the like is not content, unless that holds
+    most of the page's text.
+    """
+    chances = content_marginals(nodes, model)
+    length, linked, likely = [[0] * len(nodes) for _ in range(3)]
+    holds_text = [node.tag in ARTICLE for node in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        node = nodes[i]
+        for total, own in ((length, len(node.text)), (linked, node.linked), (likely, len(node.text) * (chances[i] > 0.5))):
+            total[i] += own
+            total[node.parent] += total[i]
+        holds_text[node.parent] |= node.tag in ("p", "text")
+    content, barred, settled = [False], [False], [False]
+    for i, chance in enumerate(chances[1:], 1):
+        node, parent = nodes[i], nodes[i].parent
+        marked, whole_page = marked_as_other(node, model), node.tag in ("html", "body")
+        barred.append(node.tag not in ARTICLE and (barred[parent] or marked and chance <= 0.5 and 2 * length[i] < length[0]))
+        inside = settled[parent] or content[parent] and 5 * linked[i] < 4 * length[i]
+        text_block = holds_text[i] and 2 * likely[i] > length[i]
+        content.append(not (barred[i] or marked and content[parent] or whole_page) and (inside or text_block or chance > 0.5))
+        settled.append(content[i] and (settled[parent] or holds_text[i]))
+    return content
+
+
 def main_text(page: str | None, model: TreeModel) -> str:
-    """Text blocks that are more likely content than not, in page order."""
+    """Text blocks that are content, in page order."""
     nodes = parse_page(page or "")
-    chances = content_marginals(nodes, model)
-    return "\n\n".join(node.text for node, chance in zip(nodes, chances) if node.text and chance > 0.5)
+    return "\n\n".join(node.text for node, content in zip(nodes, content_nodes(nodes, model)) if content and node.text)
 
 
 def train_extractor(pages: DataFrame, most: int = LEARN_PAGES) -> TreeModel:

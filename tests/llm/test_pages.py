@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from storeline.llm import main_text, warc
 
 FIELDS = "page_id long, url string, html string"
@@ -50,6 +52,37 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert "Home" not in main_text.main_text(unmarked, model)
 
 
+BLOCKS = {
+    "<ul><li>Two eggs</li><li>Milk</li></ul>": ["Two eggs", "Milk"],
+    "<ol><li>Beat the eggs.<li>Add milk</ol>": ["Beat the eggs.", "Add milk"],
+    "<p><a href='/r'>Read the full report of the committee</a></p>": ["Read the full report of the committee"],
+    "<table><tr><th>Year<th>Sum<tr><td>1999<td>12</table>": ["Year", "Sum", "1999", "12"],
+    "<blockquote>To be or not</blockquote>": ["To be or not"],
+    "<pre>x = 1</pre>": ["x = 1"],
+    "<h2>Method</h2>": ["Method"],
+    "<dl><dt>Egg<dd>oval</dl>": ["Egg", "oval"],
+    "<ul><li><a href='/1'>First source</a><li><a href='/2'>Second source</a></ul>": ["First source", "Second source"],
+}
+
+
+@pytest.mark.parametrize("article, around", [("article", ""), ("main", ""), ("div", ""), ("section", ""), ("div", "div")])
+def test_articles_keep_all_their_blocks(article, around):
+    """Training pages have paragraphs only; lists, tables, quotes, code and links stay all the same, menus don't come in."""
+    paragraphs = ["This is an ordinary paragraph of an article, with a few sentences. It goes on for a while.",
+                  "Another paragraph follows, which is about as long as the first one was, or nearly."]
+    trained = "".join(f"<p>{p}</p>" for p in paragraphs)
+    model = main_text.build_model(main_text.count_signs(page(trained, k) for k in range(500)))
+    start, end = (f"<{around}>", f"</{around}>") if around else ("", "")
+    for blocks in [*([b] for b in BLOCKS), list(BLOCKS)]:
+        body = f"<p>{paragraphs[0]}</p>{''.join(blocks)}<p>{paragraphs[1]}</p>"
+        html = page(body).replace("<article>", f"<{article}>").replace("</article>", f"</{article}>")
+        if article == "div":
+            html = html.replace("nav>", "div>")
+        html = html.replace("<body>", f"<body>{start}").replace("</body>", f"{end}</body>")
+        kept = [text for block in blocks for text in BLOCKS[block]]
+        assert main_text.main_text(html, model).split("\n\n") == ["Title 0", paragraphs[0], *kept, paragraphs[1]], blocks
+
+
 def test_only_hidden_elements_are_left_out():
     def text(html):
         return " ".join(node.text for node in main_text.parse_page(html) if node.text)
