@@ -47,30 +47,46 @@ BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 BYTE_VALUES[32] = 0
 
 
+# Words are polynomials of their bytes in this number, modulo 2**64.
+BASE = 0x5851F42D4C957F2D
+
+
 def running_products(factor: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, factor, np.uint64)) * np.uint64(pow(factor, -1, 1 << 64))
 
 
-POWERS, INVERSES = running_products(0x5851F42D4C957F2D, PIECE), running_products(pow(0x5851F42D4C957F2D, -1, 1 << 64), PIECE)
+POWERS, INVERSES = running_products(BASE, PIECE), running_products(pow(BASE, -1, 1 << 64), PIECE)
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A hash for every word: a polynomial of its bytes, for all words of a piece at once."""
+def word_hashes(text: str, size: int = PIECE) -> np.ndarray:
+    """A hash for every word: a polynomial of its bytes, for all words of a piece of the text at once.
+
+    A word that goes on in the next piece is carried over with its length, so
+    pieces may end anywhere.
+    """
     data = text.encode("utf-8", "surrogatepass").translate(LOWER)
-    found, start = [], 0
-    while start < len(data):
-        stop = len(data)
-        if stop - start > PIECE:
-            stop = data.rfind(b" ", start, start + PIECE) + 1 or start + PIECE
-            stop = stop if stop > start else start + PIECE
-        piece = np.frombuffer(data, np.uint8, stop - start, start)
-        start = stop
+    found, carried, length = [], 0, 0
+    for start in range(0, len(data), size):
+        piece = np.frombuffer(data, np.uint8, min(size, len(data) - start), start)
         edges = np.diff(np.concatenate(([0], (piece != 32).view(np.int8), [0])))
         first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[piece] * POWERS[:len(piece)])))
         hashes = (sums[last] - sums[first]) * INVERSES[first]
-        found.append((hashes ^ (hashes >> np.uint64(32))) * MIX)
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        if length and piece[0] == 32:
+            found.append(np.array([carried], np.uint64))
+            length = 0
+        elif length:
+            hashes[0] = (carried + pow(BASE, length, 1 << 64) * int(hashes[0])) % (1 << 64)
+        if len(last) and last[-1] == len(piece):
+            length = int(last[-1] - first[-1]) + (length if first[-1] == 0 else 0)
+            carried, hashes = int(hashes[-1]), hashes[:-1]
+        else:
+            length = 0
+        found.append(hashes)
+    if length:
+        found.append(np.array([carried], np.uint64))
+    hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+    return (hashes ^ (hashes >> np.uint64(32))) * MIX
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -234,9 +250,9 @@ def similar_classes(docs: DataFrame, sets: DataFrame, group: int = GROUP) -> Dat
                            F.col("leader") == F.col("_of"))
               .select("leader", "class", F.explode(cell).alias("cell")))
 
-    # One text for every class that is in a group.
-    wanted = (sets.join(members.select(F.col("class").alias("_in")).distinct(), F.col("class") == F.col("_in"), "semi")
-              .groupBy(F.col("class").alias("own")).agg(F.min(F.struct("doc_id", "text_hash")).alias("_first"))
+    # One text for every class that is in a group. Copies are reduced to it before the join.
+    first = sets.groupBy(F.col("class").alias("own")).agg(F.min(F.struct("doc_id", "text_hash")).alias("_first"))
+    wanted = (first.join(members.select(F.col("class").alias("_in")).distinct(), F.col("own") == F.col("_in"), "semi")
               .select("own", F.col("_first.doc_id").alias("_id"), F.col("_first.text_hash").alias("_hash")))
     to_bytes = F.pandas_udf(set_bytes, "binary")
     texts = (docs.select("doc_id", "text")
