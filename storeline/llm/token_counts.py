@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,6 +24,23 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode white space; the pattern above can only back out of so much of it in a row.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def count_tokens(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> int:
+    """Tokens of a text. Long runs of white space are taken out and encoded by ``unsplit``, which uses no pattern.
+
+    The pattern keeps such a run together, but for its last character if more
+    text follows, so the tokens are the same.
+    """
+    total = at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[at:run.start()])) + len(unsplit.encode_ordinary(text[run.start():end]))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:] if at else text))
+
 
 def token_counter(spark: SparkSession, vocabulary: str):
     """A vectorised function from texts to their number of tokens, 0 for null.
@@ -36,9 +54,10 @@ def token_counter(spark: SparkSession, vocabulary: str):
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding, unsplit = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                             for pattern in (PATTERN, r"[\s\S]+"))
         for texts in batches:
-            yield pd.Series([len(encoding.encode_ordinary(text)) if text else 0 for text in texts], dtype="int64")
+            yield pd.Series([count_tokens(text, encoding, unsplit) if text else 0 for text in texts], dtype="int64")
 
     return count
 

@@ -3,6 +3,7 @@
 import base64
 
 import pytest
+import tiktoken
 
 from storeline.llm import token_counts
 
@@ -32,3 +33,18 @@ def test_histogram_answers_every_limit(spark, vocabulary):
         assert token_counts.kept_at(histogram, limit) == sum(min(n, limit) for n in lengths)
     assert token_counts.length_quantile(histogram, 0.5) == sorted(lengths)[len(lengths) // 2]
     assert token_counts.length_histogram(docs.limit(0), vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("text", ["{}", "ab{}", "{}ab", "ab{}cd ab{}", "ab{} cd", "{}\n", "ab{}'s", "{}1", "é\n{}漢"])
+@pytest.mark.parametrize("space", [" ", "\n", " \t", "　 ", "\x1c"])
+def test_long_white_space_has_the_tokens_of_the_pattern(text, space):
+    ranks = {bytes([b]): b for b in range(256)} | {b"  ": 256, b"    ": 257, b" \n": 258, b"ab": 259, b" a": 260}
+    encoding, unsplit = (tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                         for pattern in (token_counts.PATTERN, r"[\s\S]+"))
+    text = text.replace("{}", space * 15_001)
+    assert token_counts.count_tokens(text, encoding, unsplit) == len(encoding.encode_ordinary(text))
+
+
+def test_millions_of_spaces_are_counted(spark, vocabulary):
+    docs = spark.createDataFrame([(" " * 3_000_000 + "cd",), ("ab" + "\n" * 3_000_000,)], "text string")
+    assert [(r.n_tokens, r.documents) for r in token_counts.length_histogram(docs, vocabulary).collect()] == [(3_000_001, 2)]
