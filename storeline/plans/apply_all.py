@@ -13,8 +13,12 @@ chunk, so a hot product never sits in one task.
 Then status updates apply to the orders, and incoming lines are inserted
 and the totals of the orders they touch refreshed; an order placed in this
 batch exists only from its placement time, so an earlier-stamped update or
-line does not find it. Removal requests run last, so a customer who ordered
-in this batch cannot be deleted.
+line does not find it.
+
+A customer can be deleted until their first order is placed, and their later
+requests are refused. Whether an order is placed depends on the stock, hence
+on other customers, who may be deleted too. The deletes are therefore found by
+iteration (``decide_with_deletes``).
 """
 
 from __future__ import annotations
@@ -65,17 +69,24 @@ def _latest_setting_before(events: DataFrame, settings: DataFrame, chunk_seconds
 
 def stock_timeline(order_requests: DataFrame, stock_changes: DataFrame, products: DataFrame,
                    customers: DataFrame, chunk_seconds: int = 3600,
-                   removal_requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   removal_requests: DataFrame | None = None,
+                   deleted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide placements and stock settings together, per product in time order.
 
     With ``removal_requests``, a product deactivated in the batch refuses
     (product_unavailable) every request stamped after its first deactivation.
+    Customers in ``deleted`` (customer_id, gone_at as the time and id of the
+    request) are unknown afterwards.
     Returns (placement decisions as ``allocation.decide_order_requests`` gives
     them, setting decisions as ``changes.decide_stock_settings`` gives them).
     """
     settings = changes.decide_stock_settings(stock_changes, products)
     accepted = settings.where(F.col("outcome") == "set")
     pre = allocation.classify_order_requests(order_requests, products, customers).drop("stock_qty")
+    if deleted is not None:
+        unknown = F.col("outcome").isNull() & (F.struct(*_ORDER) > F.col("gone_at"))
+        pre = (pre.join(deleted, "customer_id", "left")
+               .withColumn("outcome", F.when(unknown, "unknown_customer").otherwise(F.col("outcome"))).drop("gone_at"))
     if removal_requests is not None:
         off = (changes.decide_deactivations(removal_requests, customers, products)
                .where((F.col("outcome") == "deactivated") & (F.col("target") == "product"))
@@ -136,14 +147,53 @@ def deactivated_stock(deactivations: DataFrame, products: DataFrame, updates: Da
             .select(*off.columns, F.coalesce("_latest", "stock_qty").alias("stock_after")))
 
 
+def decide_with_deletes(t: dict[str, DataFrame], deletes: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Placements, stock settings and the customers deleted among them, as one pass in time order would decide.
+
+    Only customers without stored orders or reviews can be deleted, and only by
+    the first request that names them, so ``deletes`` were decided on the
+    stored tables. At first all of them are taken as
+    deleted then. Each round places the orders under that assumption and drops
+    the customers who turn out to have ordered before. What happens at one
+    moment depends on earlier ones alone, so every round settles at least the
+    next open delete; the rounds end when none changes.
+    """
+    possible = materialize(deletes.where("outcome = 'deleted'").select("customer_id", F.struct(*_ORDER).alias("gone_at")),
+                           f"{out_dir}/deletes/possible")
+    deleted, number = possible, 0
+    while True:
+        folder = f"{out_dir}/deletes/round-{number}"
+        placements, settings = stock_timeline(t["order_requests"], t["stock_changes"], t["products"], t["customers"],
+                                              removal_requests=t["removal_requests"], deleted=deleted)
+        placements = materialize(placements, f"{folder}/order_requests")
+        ordered = (placements.where("outcome = 'placed'").groupBy("customer_id")
+                   .agg(F.min(F.struct(*_ORDER)).alias("_first")))
+        before = F.col("_first").isNotNull() & (F.col("_first") < F.col("gone_at"))
+        now = materialize(possible.join(ordered, "customer_id", "left").where(~before).select("customer_id", "gone_at"),
+                          f"{folder}/deleted")
+        if now.exceptAll(deleted).isEmpty() and deleted.exceptAll(now).isEmpty():
+            return placements, settings, now
+        deleted, number = now, number + 1
+
+
+def deletes_in_time(deletes: DataFrame, placed: DataFrame, deleted: DataFrame) -> DataFrame:
+    """``deletes`` with the outcome at their own time, given the orders ``placed`` and the customers ``deleted``."""
+    now, first = F.struct(*_ORDER), F.min(F.struct(*_ORDER)).alias("_first")
+    ordered = placed.groupBy("customer_id").agg(first)
+    outcome = (F.when(F.col("gone_at") == now, "deleted").when(F.col("gone_at") < now, "not_found")
+               .when(F.col("_first") < now, "has_orders").otherwise(F.col("outcome")))
+    return (deletes.join(deleted, "customer_id", "left").join(ordered, "customer_id", "left")
+            .withColumn("outcome", outcome).select(*deletes.columns))
+
+
 def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Apply every request feed and write the new store; return request counts per feed and outcome."""
     t = {n: read_table(spark, data_dir, n) for n in [
         "customers", "products", "shop_orders", "order_items", "reviews", "order_requests",
         "status_updates", "stock_changes", "incoming_items", "removal_requests"]}
-    placements, settings = stock_timeline(t["order_requests"], t["stock_changes"], t["products"],
-                                          t["customers"], removal_requests=t["removal_requests"])
-    placements = materialize(placements, f"{out_dir}/decisions/order_requests_decided")
+    deletes = materialize(changes.decide_customer_deletes(t["removal_requests"], t["customers"], t["shop_orders"],
+                                                          t["reviews"]), f"{out_dir}/deletes/stored")
+    placements, settings, deleted = decide_with_deletes(t, deletes, out_dir)
     placements = materialize(
         allocation.number_placed_orders(placements, next_id(t["shop_orders"], "order_id"),
                                         next_id(t["order_items"], "order_item_id")),
@@ -169,10 +219,14 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     lines = lines.unionByName(added)
     orders = materialize(changes.with_new_totals(orders, totals).drop("_created"), f"{out_dir}/shop_orders")
 
-    deletes = materialize(changes.decide_customer_deletes(t["removal_requests"], t["customers"], orders,
-                                                          t["reviews"]), f"{out_dir}/decisions/deletes")
-    deactivations = materialize(changes.decide_deactivations(t["removal_requests"], t["customers"],
-                                                              products), f"{out_dir}/decisions/deactivations")
+    deletes = materialize(deletes_in_time(deletes, placements.where("outcome = 'placed'"), deleted),
+                          f"{out_dir}/decisions/deletes")
+    gone = deleted.select(F.lit("customer").alias("target"), F.col("customer_id").alias("target_id"), "gone_at")
+    outcome = F.when(F.struct(*_ORDER) > F.col("gone_at"), "not_found").otherwise(F.col("outcome"))
+    deactivations = materialize(
+        changes.decide_deactivations(t["removal_requests"], t["customers"], products)
+        .join(gone, ["target", "target_id"], "left").withColumn("outcome", outcome).drop("gone_at"),
+        f"{out_dir}/decisions/deactivations")
     customers = changes.apply_deactivations(deactivations,
                                             changes.apply_customer_deletes(deletes, t["customers"]),
                                             "customer", "customer_id")

@@ -3,7 +3,8 @@
 Each function reads the store from ``data_dir`` and writes into ``out_dir``:
 ``decisions`` (one row per request, written once), the changed tables, and
 ``stock_alerts`` where the change may raise alerts. The returned DataFrame
-scans the written decisions.
+scans the written decisions. A job that can follow others takes the tables
+that it changes from ``store_dir``, the folder of a store that another job left.
 """
 
 from __future__ import annotations
@@ -26,18 +27,22 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def update_order_status(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def update_order_status(spark: SparkSession, data_dir: str, out_dir: str,
+                        store_dir: str | None = None) -> DataFrame:
     """Apply status change requests; write shop_orders with each order's latest valid status."""
-    orders = _t(spark, data_dir, "shop_orders")
+    store_dir = store_dir or data_dir
+    orders = _t(spark, store_dir, "shop_orders")
     decisions = materialize(changes.decide_status_updates(_t(spark, data_dir, "status_updates"), orders),
                             f"{out_dir}/decisions")
     write_table(changes.apply_status_updates(decisions, orders), f"{out_dir}/shop_orders")
     return decisions.select("request_id", "success", "outcome")
 
 
-def set_stock_levels(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def set_stock_levels(spark: SparkSession, data_dir: str, out_dir: str,
+                     store_dir: str | None = None) -> DataFrame:
     """Apply stock settings; write products' final stock and an alert per setting below five."""
-    products = _t(spark, data_dir, "products")
+    store_dir = store_dir or data_dir
+    products = _t(spark, store_dir, "products")
     decisions = materialize(changes.decide_stock_settings(_t(spark, data_dir, "stock_changes"), products),
                             f"{out_dir}/decisions")
     write_table(changes.apply_stock_levels(decisions, products, "set"), f"{out_dir}/products")
@@ -62,19 +67,23 @@ def deduct_stock(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return decisions.select("request_id", "outcome", "stock_after")
 
 
-def delete_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def delete_customers(spark: SparkSession, data_dir: str, out_dir: str,
+                     store_dir: str | None = None) -> DataFrame:
     """Delete customers without orders or reviews on request; write customers without them."""
-    customers = _t(spark, data_dir, "customers")
+    store_dir = store_dir or data_dir
+    customers = _t(spark, store_dir, "customers")
     decisions = materialize(changes.decide_customer_deletes(
-        _t(spark, data_dir, "removal_requests"), customers, _t(spark, data_dir, "shop_orders"),
-        _t(spark, data_dir, "reviews")), f"{out_dir}/decisions")
+        _t(spark, data_dir, "removal_requests"), customers, _t(spark, store_dir, "shop_orders"),
+        _t(spark, store_dir, "reviews")), f"{out_dir}/decisions")
     write_table(changes.apply_customer_deletes(decisions, customers), f"{out_dir}/customers")
     return decisions.select("request_id", "customer_id", "outcome")
 
 
-def deactivate_rows(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def deactivate_rows(spark: SparkSession, data_dir: str, out_dir: str,
+                    store_dir: str | None = None) -> DataFrame:
     """Clear the active flag of requested customers and products; alert on low-stock products."""
-    customers, products = _t(spark, data_dir, "customers"), _t(spark, data_dir, "products")
+    store_dir = store_dir or data_dir
+    customers, products = _t(spark, store_dir, "customers"), _t(spark, store_dir, "products")
     decisions = materialize(changes.decide_deactivations(
         _t(spark, data_dir, "removal_requests"), customers, products), f"{out_dir}/decisions")
     write_table(changes.apply_deactivations(decisions, customers, "customer", "customer_id"),
@@ -95,16 +104,18 @@ def recompute_order_totals(spark: SparkSession, data_dir: str, out_dir: str) ->
     return totals
 
 
-def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str,
+                       store_dir: str | None = None) -> DataFrame:
     """Validate, quarantine, number and append incoming lines; refresh touched order totals.
 
     Line ids are fixed by max(order_item_id) and arrival order, and every
     output is overwritten at its path, so a rerun after a stop writes the same
     lines once.
     """
-    items, orders = _t(spark, data_dir, "order_items"), _t(spark, data_dir, "shop_orders")
+    store_dir = store_dir or data_dir
+    items, orders = _t(spark, store_dir, "order_items"), _t(spark, store_dir, "shop_orders")
     decisions = materialize(ingest.decide_incoming_lines(
-        _t(spark, data_dir, "incoming_items"), orders, _t(spark, data_dir, "products"),
+        _t(spark, data_dir, "incoming_items"), orders, _t(spark, store_dir, "products"),
         next_id(items, "order_item_id")), f"{out_dir}/decisions")
     write_table(ingest.quarantine(decisions), f"{out_dir}/quarantine")
     added = materialize(ingest.new_lines(decisions), f"{out_dir}/order_items_added")
@@ -113,26 +124,30 @@ def ingest_order_items(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return ingest.ingest_outcomes(decisions, totals)
 
 
-def place_orders_decisions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def place_orders_decisions(spark: SparkSession, data_dir: str, out_dir: str,
+                           store_dir: str | None = None) -> DataFrame:
     """Decide and number the order requests once, written to ``out_dir/decisions``.
 
     The decisions are written before numbering, because numbering reads them
     twice (bucket counts, then the numbered rows) and the fold should run once.
     """
+    store_dir = store_dir or data_dir
     decided = materialize(allocation.decide_order_requests(
-        _t(spark, data_dir, "order_requests"), _t(spark, data_dir, "products"),
-        _t(spark, data_dir, "customers")), f"{out_dir}/decided")
+        _t(spark, data_dir, "order_requests"), _t(spark, store_dir, "products"),
+        _t(spark, store_dir, "customers")), f"{out_dir}/decided")
     return materialize(allocation.number_placed_orders(
-        decided, next_id(_t(spark, data_dir, "shop_orders"), "order_id"),
-        next_id(_t(spark, data_dir, "order_items"), "order_item_id")), f"{out_dir}/decisions")
+        decided, next_id(_t(spark, store_dir, "shop_orders"), "order_id"),
+        next_id(_t(spark, store_dir, "order_items"), "order_item_id")), f"{out_dir}/decisions")
 
 
-def place_orders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def place_orders(spark: SparkSession, data_dir: str, out_dir: str,
+                 store_dir: str | None = None) -> DataFrame:
     """Decide order requests against limited stock; write new orders, lines, stock and alerts."""
-    decisions = place_orders_decisions(spark, data_dir, out_dir)
+    store_dir = store_dir or data_dir
+    decisions = place_orders_decisions(spark, data_dir, out_dir, store_dir)
     write_table(allocation.placed_orders(decisions), f"{out_dir}/shop_orders_added")
     write_table(allocation.placed_lines(decisions), f"{out_dir}/order_items_added")
-    write_table(changes.apply_stock_levels(decisions, _t(spark, data_dir, "products"), "placed"),
+    write_table(changes.apply_stock_levels(decisions, _t(spark, store_dir, "products"), "placed"),
                 f"{out_dir}/products")
     write_table(changes.low_stock_alerts(decisions, "placed"), f"{out_dir}/stock_alerts")
     return allocation.placement_outcomes(decisions)

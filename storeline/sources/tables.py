@@ -87,7 +87,7 @@ def read_store(spark: SparkSession, data_dir: str, *changes: str) -> Store:
     return Store(**{name: read_changed_table(spark, [data_dir, *changes], name) for name in ENTITY_SCHEMAS})
 
 
-def write_store(store: Store, path: str) -> None:
+def write_store(store: Store, path: str, mode: str = "errorifexists") -> None:
     """Write all six tables as a store folder that every job can start from."""
     for name in ENTITY_SCHEMAS:
-        store.table(name).write.parquet(table_path(path, name))
+        store.table(name).write.mode(mode).parquet(table_path(path, name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from tests.util import duck
 
@@ -124,3 +124,115 @@ def stock_ledger(data_dir: str) -> dict[int, tuple]:
             sums[pid][1 if change > 0 else 2] += abs(change)
             stock[pid] = amount
     return {pid: (*sums[pid], stock[pid]) for pid in stock}
+
+
+class StoreLoop:
+    """A store in plain dictionaries that takes one request at a time, as a cashier would."""
+
+    VALID = {"pending", "processing", "shipped", "delivered", "cancelled"}
+
+    def __init__(self, data_dir: str):
+        self.con = duck(data_dir)
+        table = lambda name: _rows(self.con, f"SELECT DISTINCT * FROM {name}")
+        self.customers = {r["customer_id"]: r["is_active"] for r in table("customers")}
+        self.products = {r["product_id"]: r for r in table("products")}
+        self.orders = {r["order_id"]: r for r in table("shop_orders")}
+        self.ordered = {r["customer_id"] for r in self.orders.values()}
+        self.reviewed = {r["customer_id"] for r in table("reviews")}
+        self.lines: dict = {}
+        for r in table("order_items"):
+            self.lines.setdefault(r["order_id"], []).append(r)
+        self.next_order = max(self.orders) + 1
+        self.alerts: list[tuple] = []
+        self.outcomes: dict[tuple, str] = {}
+
+    def feed(self, name: str) -> list[dict]:
+        return _rows(self.con, f"SELECT DISTINCT * FROM {name} ORDER BY request_ts, request_id")
+
+    def alert(self, product: dict, at) -> None:
+        if product["stock_qty"] is not None and product["stock_qty"] < 5:
+            self.alerts.append((product["product_id"], product["stock_qty"], at))
+
+    def stock_changes(self, r: dict) -> None:
+        product = self.products.get(r["product_id"])
+        if product and r["value"] is not None and r["value"] >= 0:
+            product["stock_qty"] = r["value"]
+            self.alert(product, r["request_ts"])
+
+    def deactivations(self, r: dict) -> None:
+        action = r["action"].rstrip(" ").lower()
+        if action == "deactivate_customer" and r["customer_id"] in self.customers:
+            self.customers[r["customer_id"]] = False
+        elif action == "deactivate_product" and r["product_id"] in self.products:
+            self.products[r["product_id"]]["is_active"] = False
+            self.alert(self.products[r["product_id"]], r["request_ts"])
+
+    def deletes(self, r: dict) -> None:
+        customer = r["customer_id"]
+        if r["action"].rstrip(" ").lower() != "delete_customer":
+            return
+        outcome = ("not_found" if customer not in self.customers else "has_orders" if customer in self.ordered
+                   else "has_reviews" if customer in self.reviewed else "deleted")
+        self.outcomes["delete", r["request_id"]] = outcome
+        if outcome == "deleted":
+            del self.customers[customer]
+
+    def removal_requests(self, r: dict) -> None:
+        self.deactivations(r)
+        self.deletes(r)
+
+    def order_requests(self, r: dict) -> None:
+        product, quantity = self.products.get(r["product_id"]), r["quantity"]
+        if product is None or product["is_active"] is not True or product["price"] is None:
+            outcome = "product_unavailable"
+        elif quantity is None or quantity <= 0:
+            outcome = "invalid_quantity"
+        elif r["customer_id"] not in self.customers:
+            outcome = "unknown_customer"
+        elif product["stock_qty"] is None or quantity > product["stock_qty"]:
+            outcome = "insufficient_stock"
+        else:
+            outcome = "placed"
+            product["stock_qty"] -= quantity
+            self.alert(product, r["request_ts"])
+            self.orders[self.next_order] = {
+                "order_id": self.next_order, "customer_id": r["customer_id"], "order_date": r["request_ts"],
+                "status": "Pending", "total_amount": product["price"] * quantity}
+            # Lines may have named this order before it existed.
+            self.lines.setdefault(self.next_order, []).append({
+                "product_id": r["product_id"], "quantity": quantity, "unit_price": product["price"], "discount": Decimal(0)})
+            self.ordered.add(r["customer_id"])
+            self.next_order += 1
+        self.outcomes["order", r["request_id"]] = outcome
+
+    def incoming_items(self, r: dict) -> None:
+        if (r["order_id"] not in self.orders or r["product_id"] not in self.products or (r["quantity"] or 0) <= 0
+                or r["unit_price"] is None or r["unit_price"] < 0
+                or r["discount"] is not None and not 0 <= r["discount"] <= 100):
+            return
+        lines = self.lines.setdefault(r["order_id"], [])
+        lines.append(r)
+        total = sum((line["quantity"] * line["unit_price"] * (1 - line["discount"] / 100) for line in lines
+                     if None not in (line["quantity"], line["unit_price"], line["discount"])), Decimal(0))
+        self.orders[r["order_id"]]["total_amount"] = total.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    def status_updates(self, r: dict) -> None:
+        if r["order_id"] in self.orders and r["new_status"] and r["new_status"].rstrip(" ").lower() in self.VALID:
+            self.orders[r["order_id"]]["status"] = r["new_status"]
+
+    def run(self, *feeds: str) -> None:
+        """All requests of the feeds together, in time order."""
+        requests = [(r["request_ts"], r["request_id"], k, feed, r) for k, feed in enumerate(feeds) for r in
+                    self.feed("removal_requests" if feed in ("deactivations", "deletes") else feed)]
+        for *_, feed, r in sorted(requests, key=lambda request: request[:3]):
+            getattr(self, feed)(r)
+
+    def tiers(self) -> dict[int, tuple]:
+        """(spend, tier) of every customer from orders that were not cancelled."""
+        spent = dict.fromkeys(self.customers, Decimal(0))
+        for order in self.orders.values():
+            status = order["status"]
+            if order["customer_id"] in spent and status is not None and status.rstrip(" ").lower() != "cancelled":
+                spent[order["customer_id"]] += order["total_amount"] or 0
+        return {c: (s, "Platinum" if s >= 2000 else "Gold" if s >= 1000 else "Silver" if s >= 500 else "Bronze")
+                for c, s in spent.items()}

@@ -1,11 +1,16 @@
 """Whole-store jobs: interleaved stock timeline, reconciliation, and the SQL surface."""
 
+import datetime as dt
+from collections import Counter
+from decimal import Decimal
+
 import pytest
-from pyspark.sql import functions as F
 
 from storeline import jobs
+from storeline.operators import changes
 from storeline.plans import apply_all
 from storeline.plans.sql_interface import register_sql_interface
+from storeline.schema import ALL_SCHEMAS
 from storeline.sources.tables import read_store, read_table
 from tests import bruteforce
 from tests.util import sf_dir
@@ -67,3 +72,50 @@ def test_stock_timeline_with_deactivations_equals_loop(spark, folder):
     assert got == want
     plain = bruteforce.stock_timeline(d)
     assert any(want[k] != plain[k] for k in want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_all_requests_equal_one_pass_in_time_order(spark, folder, tmp_path):
+    """Every table that is written, against a loop over all feeds; line ids are free, so lines are compared without them."""
+    loop = bruteforce.StoreLoop(sf_dir(folder))
+    loop.run("stock_changes", "order_requests", "status_updates", "incoming_items", "removal_requests")
+    apply_all.apply_all_requests(spark, sf_dir(folder), str(tmp_path)).collect()
+    written = lambda name: spark.read.parquet(f"{tmp_path}/{name}")
+
+    deletes = {r.request_id: r.outcome for r in written("decisions/deletes").collect()}
+    assert deletes == {request: outcome for (kind, request), outcome in loop.outcomes.items() if kind == "delete"}
+    orders = {r.request_id: r.outcome for r in written("decisions/order_requests").collect()}
+    assert orders == {request: outcome for (kind, request), outcome in loop.outcomes.items() if kind == "order"}
+    assert {r.customer_id: r.is_active for r in written("customers").collect()} == loop.customers
+    assert {r.product_id: (r.stock_qty, r.is_active) for r in written("products").collect()} == {
+        p: (row["stock_qty"], row["is_active"]) for p, row in loop.products.items()}
+    assert {r.order_id: (r.customer_id, r.status, r.total_amount) for r in written("shop_orders").collect()} == {
+        o: (row["customer_id"], row["status"], row["total_amount"]) for o, row in loop.orders.items()}
+    line = lambda order, r: (order, r["product_id"], r["quantity"], r["unit_price"], r["discount"])
+    assert Counter(line(r.order_id, r.asDict()) for r in written("order_items").distinct().collect()) == Counter(
+        line(order, r) for order, lines in loop.lines.items() for r in lines)
+    log = written("stock_alerts").orderBy("alert_id").collect()
+    assert sorted((r.alert_time, r.product_id, r.stock_qty) for r in log) == sorted((at, p, n) for p, n, at in loop.alerts)
+
+
+def test_deletes_and_orders_that_decide_each_other(spark, tmp_path):
+    """Customers 1 to 6 want the last item one after another, and each is to be deleted before the next one orders.
+
+    Customer 1 gets it, so the others are deleted. Customer 7 is deleted first and leaves an item to customer 8.
+    """
+    t0 = dt.datetime(2026, 12, 1)
+    at = lambda minute: t0 + dt.timedelta(minutes=minute)
+    orders = [(c, at(10 * c), c, 1, 1) for c in range(1, 7)] + [(7, at(5), 7, 2, 1), (8, at(6), 8, 2, 1)]
+    deletes = [(c, at(10 * c + 5), "delete_customer", c, None) for c in range(1, 7)] + [
+        (7, at(4), "delete_customer", 7, None), (8, at(7), "Delete_Customer ", 8, None), (9, at(90), "delete_customer", 1, None)]
+    rows = {"products": [(p, "p", None, Decimal(1), 1, "s", None, True, t0) for p in (1, 2)],
+            "customers": [(c, "a", "b", "e", None, None, None, None, None, t0, True) for c in range(1, 9)],
+            "order_requests": orders, "removal_requests": deletes}
+    t = {name: spark.createDataFrame(rows.get(name, []), ALL_SCHEMAS[name]) for name in [
+        "products", "customers", "order_requests", "removal_requests", "stock_changes", "shop_orders", "reviews"]}
+    stored = changes.decide_customer_deletes(t["removal_requests"], t["customers"], t["shop_orders"], t["reviews"])
+    placements, _, deleted = apply_all.decide_with_deletes(t, stored, str(tmp_path))
+    placed = placements.where("outcome = 'placed'")
+    assert {r.customer_id for r in placed.collect()} == {1, 8}
+    outcomes = {r.request_id: r.outcome for r in apply_all.deletes_in_time(stored, placed, deleted).collect()}
+    assert outcomes == {r: "has_orders" if r in (1, 8, 9) else "deleted" for r in range(1, 10)}
