@@ -362,6 +362,11 @@ def sql_interface(spark: SparkSession, data_dir: str) -> DataFrame:
     return sql_surface.sql_interface(spark, read_store(spark, data_dir))
 
 
+def sql_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stands behind each customer named for removal: their order lines, order count and total spend."""
+    return sql_surface.sql_customer_orders(spark, read_store(spark, data_dir), _t(spark, data_dir, "removal_requests"))
+
+
 # Added analytics -----------------------------------------------------------------------
 
 def stock_reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

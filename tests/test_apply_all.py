@@ -9,11 +9,11 @@ import pytest
 from storeline import jobs
 from storeline.operators import changes
 from storeline.plans import apply_all
-from storeline.plans.sql_interface import register_sql_interface
+from storeline.plans.sql_interface import SQL_CUSTOMER_ORDERS_SQL, register_sql_interface
 from storeline.schema import ALL_SCHEMAS
 from storeline.sources.tables import read_store, read_table
 from tests import bruteforce
-from tests.util import sf_dir
+from tests.util import assert_same, duck, sf_dir
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -60,6 +60,20 @@ def test_sql_functions_equal_dataframe_jobs(spark):
     assert {"customer_order_summary", "product_sales_performance", "order_detail_report"} <= views
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_order_lookup_in_sql(spark, folder):
+    """For every customer named for removal in one statement, and for one customer as the history job gives it."""
+    d = sf_dir(folder)
+    found = jobs.sql_customer_orders(spark, d)
+    assert_same(found, duck(d), SQL_CUSTOMER_ORDERS_SQL)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for customer in (3, -1):
+        lookup = spark.sql(f"SELECT {customer}L AS customer_id, * FROM customer_orders({customer})")
+        history = jobs.customer_order_history(spark, d).where(f"customer_id = {customer}")
+        assert lookup.collect() == history.select(*lookup.columns).collect()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_stock_timeline_with_deactivations_equals_loop(spark, folder):
     d = sf_dir(folder)
