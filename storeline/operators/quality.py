@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from storeline.functions.status import is_valid_status
 from storeline.operators.dedupe import first_copies
 from storeline.functions.text import fold_key, utf16_length
+from storeline.operators.id_sets import mark_known
 from storeline.schema import (ENTITY_TABLES, FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS,
                               REQUIRED_COLUMNS, UNIQUE_TEXT_KEYS)
 from storeline.sources.tables import Store
@@ -180,14 +181,15 @@ VALIDATE_STORE_SQL = "\nUNION\n".join(
 
 
 def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFrame,
-                    known_from: str | None = None) -> DataFrame:
+                    known_from: str | None = None, order_ids: DataFrame | None = None) -> DataFrame:
     """Incoming order lines with the sorted list of line rules each breaks.
 
     Adds ``violations`` (array<string>, sorted, no repeats) and ``valid``.
     A NULL discount passes; inactive products and cancelled orders pass.
     With ``known_from`` (a shop_orders column: when the order came into
     being, NULL for orders that always existed), a line stamped before its
-    order existed breaks the order link.
+    order existed breaks the order link. ``order_ids``, the bitmaps of all
+    order ids, stand in for shop_orders where batch follows batch.
     """
     c = F.col
     # For a batch, reduce the stored tables to the ids it names first: a small
@@ -205,9 +207,11 @@ def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFram
     found = c("_order_known")
     if known_from:
         found = found & (c("_since").isNull() | (c("_since") <= c("request_ts")))
-    checked = (items.join(orders, "order_id", "left").join(prods, "product_id", "left")
-               .withColumn("_order_known", F.when(found, F.lit(True)))
-               .drop("_since"))
+    if order_ids is None:
+        items = items.join(orders, "order_id", "left").withColumn("_order_known", F.when(found, F.lit(True))).drop("_since")
+    else:
+        items = mark_known(items, order_ids, "order_id", "_order_known")
+    checked = items.join(prods, "product_id", "left")
     names = F.array(
         F.when(c("order_id").isNull(), F.lit("not_null:order_id")),
         F.when(c("product_id").isNull(), F.lit("not_null:product_id")),

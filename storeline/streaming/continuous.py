@@ -20,11 +20,13 @@ from storeline.functions.timefmt import hour_start
 from storeline.operators import allocation
 from storeline.operators.changes import decide_stock_deductions
 from storeline.operators.dedupe import distinct_lines
+from storeline.operators.id_sets import id_bitmaps
 from storeline.operators.ids import id_bucket, number_consecutively
 from storeline.operators.quality import item_violations
+from storeline.plans.writes import materialize
 from storeline.schema import FEED_SCHEMAS, MONEY, STOCK_ALERTS_SCHEMA
 from storeline.sources.tables import read_table
-from storeline.streaming.core import EpochTable, read_feed_stream, run_available, upsert
+from storeline.streaming.core import BucketTable, EpochTable, read_feed_stream, run_available, upsert
 
 
 def _feed(spark, feed_dir, name, max_files):
@@ -37,17 +39,40 @@ def _next_id(table: DataFrame, column: str) -> int:
     return int(top or 0) + 1
 
 
-def _stored_line_sums(items: DataFrame, path: str) -> DataFrame:
-    """Exact discounted sum of each order's stored lines, written once when a stream starts.
+_LINE_SUMS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("line_sum", T.DecimalType(38, 6))])
+_TOTALS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("total_amount", MONEY)])
 
-    Micro-batches join their touched orders to this table instead of
-    re-reading every stored line.
+
+def _exact_sums(lines: DataFrame, name: str) -> DataFrame:
+    amount = line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount"))
+    return (lines.where("order_id is not null").groupBy("order_id")
+            .agg(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,6)").alias(name)))
+
+
+class _RunningTotals:
+    """Exact, unrounded line sums per order, kept up to date line by line.
+
+    The stored lines are summed once, when a stream first starts. A micro-batch
+    reads and rewrites only the ranges of order ids that it names, never a line.
     """
-    sums = (distinct_lines(items, cluster_by="order_id").groupBy("order_id")
-            .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
-                 .alias("_old")))
-    sums.write.mode("overwrite").parquet(path)
-    return items.sparkSession.read.schema(sums.schema).parquet(path)
+
+    def __init__(self, items: DataFrame, path: str):
+        self.sums = BucketTable(items.sparkSession, path, _LINE_SUMS, "order_id")
+        self.sums.start(_exact_sums(distinct_lines(items, cluster_by="order_id"), "line_sum"))
+
+    def add(self, lines: DataFrame, epoch: int) -> DataFrame:
+        """New totals, rounded once, of the orders that ``lines`` join."""
+        new = _exact_sums(lines, "_new")
+        total = F.coalesce("line_sum", F.lit(0)) + F.coalesce("_new", F.lit(0))
+        after = (self.sums.named(new, epoch).join(new, "order_id", "full")
+                 .select("order_id", total.cast("decimal(38,6)").alias("line_sum")))
+        return (self.sums.write(after, epoch).join(new.select("order_id"), "order_id", "left_semi")
+                .select("order_id", to_cents(F.col("line_sum")).try_cast(MONEY).alias("total_amount")))
+
+
+def _order_bitmaps(orders: DataFrame, path: str) -> DataFrame:
+    """The ids of all stored orders, written as bitmaps when a stream starts."""
+    return materialize(id_bitmaps(orders, "order_id"), path)
 
 
 def stream_dedupe_order_requests(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
@@ -109,9 +134,9 @@ def stream_hourly_demand(spark: SparkSession, feed_dir: str, data_dir: str, out_
 def stream_category_sales(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running line count and exact discounted amount per category of valid incoming lines."""
-    products = read_table(spark, data_dir, "products")
-    valid = item_violations(_feed(spark, feed_dir, "incoming_items", max_files_per_trigger),
-                            read_table(spark, data_dir, "shop_orders"), products).where("valid")
+    products, orders = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "shop_orders")
+    valid = item_violations(_feed(spark, feed_dir, "incoming_items", max_files_per_trigger), orders, products,
+                            order_ids=_order_bitmaps(orders, f"{out_dir}/order_ids")).where("valid")
     sums = (valid.join(products.select("product_id", "category_id"), "product_id")
             .groupBy("category_id")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -138,37 +163,22 @@ def stream_order_totals(spark: SparkSession, feed_dir: str, data_dir: str, out_d
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Order totals kept current as valid new lines stream in, stored lines included.
 
-    The stream keeps, per touched order, the exact unrounded sum of its new
-    lines (no line expires). The stored lines' sums are computed once at
-    start; each micro-batch adds them for the orders it touched and rounds once.
+    Each micro-batch adds its lines to the exact sums of their orders and
+    rounds once; no line is read again, and none expires.
     """
-    items = read_table(spark, data_dir, "order_items")
-    products = read_table(spark, data_dir, "products")
-    valid = item_violations(_feed(spark, feed_dir, "incoming_items", max_files_per_trigger),
-                            read_table(spark, data_dir, "shop_orders"), products).where("valid")
-    new_sums = (valid.groupBy("order_id")
-                .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
-                     .alias("_new")))
-
-    stored_sums = _stored_line_sums(items, f"{out_dir}/stored_line_sums")
-
-    def finish(batch: DataFrame, epoch: int) -> DataFrame:
-        stored = stored_sums.join(batch.select("order_id"), "order_id", "left_semi")
-        return (batch.join(stored, "order_id", "left")
-                .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
-                                             + F.coalesce(F.col("_new"), F.lit(0)))
-                        .try_cast(MONEY).alias("total_amount")))
-
-    result_schema = T.StructType([T.StructField("order_id", T.LongType()),
-                                  T.StructField("total_amount", MONEY)])
-    table = EpochTable(spark, f"{out_dir}/result", result_schema, "parts")
+    products, orders = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "shop_orders")
+    order_ids = _order_bitmaps(orders, f"{out_dir}/order_ids")
+    running = _RunningTotals(read_table(spark, data_dir, "order_items"), f"{out_dir}/line_sums")
+    totals = EpochTable(spark, f"{out_dir}/result", _TOTALS, "parts")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        table.write(finish(batch, epoch), epoch)
+        valid = materialize(item_violations(batch, orders, products, order_ids=order_ids).where("valid"),
+                            f"{out_dir}/valid_lines/epoch={epoch}")
+        totals.write(running.add(valid, epoch), epoch)
 
-    run_available(new_sums.writeStream.outputMode("update").foreachBatch(write_batch),
-                  f"{out_dir}/checkpoint")
-    return table.latest(["order_id"])
+    stream = _feed(spark, feed_dir, "incoming_items", max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
+    return totals.latest(["order_id"])
 
 
 _COUNTERS = T.StructType([T.StructField("placed", T.LongType()), T.StructField("alerts", T.LongType()),
@@ -185,21 +195,28 @@ def _counters(table: EpochTable, epoch: int) -> DataFrame:
         *[F.max(c).alias(c) for c in _COUNTERS.fieldNames()])
 
 
+def _named_products(products: DataFrame, batch: DataFrame, left: DataFrame) -> DataFrame:
+    """The products that a micro-batch names, with the stock that earlier ones left."""
+    named = batch.select("product_id").where("product_id is not null").distinct()
+    return (products.join(named, "product_id", "left_semi").join(left, "product_id", "left")
+            .withColumn("stock_qty", F.coalesce("remaining", "stock_qty")).select(*products.columns))
+
+
 def stream_place_orders(spark: SparkSession, feed_dir: str, data_dir: str, out_dir: str,
                         max_files_per_trigger: int | None = None,
                         threshold: int = 5) -> DataFrame:
     """Decide order requests as they arrive, carrying remaining stock across micro-batches.
 
     Each micro-batch is decided in request_id order with the batch fold,
-    against the remaining stock the earlier batches left (a versioned state
-    table); placed requests get consecutive order and line ids after those
+    against the remaining stock the earlier batches left, which is read and
+    rewritten only for the id ranges of the batch's products; placed requests get consecutive order and line ids after those
     already given, and the batch appends its orders, lines and alerts.
     """
     products = read_table(spark, data_dir, "products")
     customers = read_table(spark, data_dir, "customers")
     first_order = F.lit(_next_id(read_table(spark, data_dir, "shop_orders"), "order_id"))
     first_item = F.lit(_next_id(read_table(spark, data_dir, "order_items"), "order_item_id"))
-    remaining = EpochTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "versions")
+    remaining = BucketTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "product_id", 1 << 16)
     counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
     outcome_schema = T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("outcome", T.StringType()),
@@ -209,11 +226,11 @@ def stream_place_orders(spark: SparkSession, feed_dir: str, data_dir: str, out_d
     decisions_path = f"{out_dir}/decisions"
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        left = remaining.before(epoch)
-        stock_now = (products.join(left, "product_id", "left")
-                     .withColumn("stock_qty", F.coalesce("remaining", "stock_qty")).drop("remaining"))
+        left = remaining.named(batch, epoch)
         done = _counters(counters, epoch).first()
-        decided = allocation.decide_order_requests(batch, stock_now, customers, by_arrival=True)
+        # Written before they are numbered, so that the stock is gone through once.
+        decided = materialize(allocation.decide_order_requests(batch, _named_products(products, batch, left), customers,
+                                                               by_arrival=True), f"{out_dir}/decided/epoch={epoch}")
         numbered = allocation.number_placed_orders(decided, first_order + F.lit(done.placed),
                                                    first_item + F.lit(done.placed), by_arrival=True)
         numbered.write.mode("overwrite").parquet(f"{decisions_path}/epoch={epoch}")
@@ -257,19 +274,16 @@ def stream_deduct_stock(spark: SparkSession, feed_dir: str, data_dir: str, out_d
     their current stock are written when the available input is processed.
     """
     products = read_table(spark, data_dir, "products")
-    remaining = EpochTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "versions")
+    remaining = BucketTable(spark, f"{out_dir}/remaining_stock", _REMAINING, "product_id", 1 << 16)
     counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
     decisions = EpochTable(spark, f"{out_dir}/decisions", T.StructType([
         *FEED_SCHEMAS["stock_changes"].fields, T.StructField("product_name", T.StringType()),
         T.StructField("outcome", T.StringType()), T.StructField("stock_after", T.IntegerType())]), "parts")
 
-    def stock_now(left: DataFrame) -> DataFrame:
-        return (products.join(left, "product_id", "left")
-                .withColumn("stock_qty", F.coalesce("remaining", "stock_qty")).select(*products.columns))
-
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        left, done = remaining.before(epoch), _counters(counters, epoch).first()
-        decided = decisions.write(decide_stock_deductions(batch, stock_now(left), by_arrival=True), epoch)
+        left, done = remaining.named(batch, epoch), _counters(counters, epoch).first()
+        decided = decisions.write(decide_stock_deductions(batch, _named_products(products, batch, left), by_arrival=True),
+                                  epoch)
         deducted = decided.where("outcome = 'deducted'")
         path = f"{out_dir}/stock_alerts/epoch={epoch}"
         stock_alerts_by_arrival(deducted, threshold, done.alerts + 1).write.mode("overwrite").parquet(path)
@@ -280,7 +294,7 @@ def stream_deduct_stock(spark: SparkSession, feed_dir: str, data_dir: str, out_d
 
     stream = _feed(spark, feed_dir, "stock_changes", max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(write_batch), f"{out_dir}/checkpoint")
-    stock_now(remaining.current()).write.mode("overwrite").parquet(f"{out_dir}/products")
+    _named_products(products, products, remaining.current()).write.mode("overwrite").parquet(f"{out_dir}/products")
     return decisions.current().select("request_id", "outcome", "stock_after")
 
 
@@ -290,15 +304,15 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
 
     Accepted lines are numbered after the ids already given (a versioned
     counter), rejected ones go to a quarantine with their violations, and
-    each batch upserts the new totals of the orders it touched, counting the
-    stored lines and every line added so far. The result joins each request
+    each batch adds its lines to the running sums of their orders. The result joins each request
     to its order's latest total.
     """
     items = read_table(spark, data_dir, "order_items")
     orders = read_table(spark, data_dir, "shop_orders")
     products = read_table(spark, data_dir, "products")
     first_item = F.lit(_next_id(items, "order_item_id"))
-    stored_sums = _stored_line_sums(items, f"{out_dir}/stored_line_sums")
+    order_ids = _order_bitmaps(orders, f"{out_dir}/order_ids")
+    running = _RunningTotals(items, f"{out_dir}/line_sums")
     counters = EpochTable(spark, f"{out_dir}/counters", _COUNTERS, "versions")
     line_schema = read_table(spark, data_dir, "order_items").schema
     added = EpochTable(spark, f"{out_dir}/order_items_added", line_schema, "parts")
@@ -306,13 +320,12 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
         T.StructField("request_id", T.LongType()), T.StructField("order_id", T.LongType()),
         T.StructField("outcome", T.StringType()), T.StructField("order_item_id", T.LongType())])
     decisions = EpochTable(spark, f"{out_dir}/decisions", decision_schema, "parts")
-    totals_schema = T.StructType([T.StructField("order_id", T.LongType()),
-                                  T.StructField("total_amount", MONEY)])
-    totals = EpochTable(spark, f"{out_dir}/totals", totals_schema, "parts")
+    totals = EpochTable(spark, f"{out_dir}/totals", _TOTALS, "parts")
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         done = _counters(counters, epoch).first()
-        checked = item_violations(batch, orders, products)
+        checked = materialize(item_violations(batch, orders, products, order_ids=order_ids),
+                              f"{out_dir}/checked/epoch={epoch}")
         ok = number_consecutively(checked.where("valid"), "order_item_id", [F.col("request_id")],
                                   id_bucket(F.col("request_id")), first_item + F.lit(done.lines))
         rejected = checked.where("NOT valid")
@@ -322,16 +335,7 @@ def stream_ingest_order_items(spark: SparkSession, feed_dir: str, data_dir: str,
                    .unionByName(rejected.select("request_id", "order_id", F.lit("rejected").alias("outcome"),
                                                 F.lit(None).cast("long").alias("order_item_id"))))
         decisions.write(decided, epoch)
-        touched = new.select("order_id").distinct()
-        new_sums = (added.before(epoch + 1).join(touched, "order_id", "left_semi")
-                    .groupBy("order_id")
-                    .agg(F.sum(line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount")))
-                         .alias("_new")))
-        old_sums = stored_sums.join(touched, "order_id", "left_semi")
-        totals.write(touched.join(old_sums, "order_id", "left").join(new_sums, "order_id", "left")
-                     .select("order_id", to_cents(F.coalesce(F.col("_old"), F.lit(0))
-                                                  + F.coalesce(F.col("_new"), F.lit(0)))
-                             .try_cast(MONEY).alias("total_amount")), epoch)
+        totals.write(running.add(new, epoch), epoch)
         counters.write(spark.createDataFrame(
             [(0, 0, done.lines + new.count())], _COUNTERS), epoch)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from storeline.operators.ids import id_bucket
 from storeline.schema import FEED_SCHEMAS
 
 
@@ -114,6 +115,49 @@ class EpochTable:
         return self.spark.read.schema(self.schema).parquet(self._epoch_path(epoch))
 
 
+class BucketTable:
+    """A table with one row per id that a micro-batch reads and rewrites only in the id ranges it names.
+
+    Rows lie in folders of ``width`` ids each. An epoch writes the ranges it
+    changed and a list of where each range was written last, so neither reading
+    nor writing grows with the ranges that a batch leaves alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, width: int = 1 << 20):
+        self.spark, self.path, self.schema, self.key, self.width = spark, path.rstrip("/"), schema, key, width
+        self.written = EpochTable(spark, f"{path}/written", T.StructType([
+            T.StructField("bucket", T.LongType()), T.StructField("at", T.LongType())]), "versions")
+
+    def _rows(self, places: list) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/rows/epoch={r['at']}/bucket={r['bucket']}" for r in places])
+
+    def start(self, rows: DataFrame) -> None:
+        """Store the rows that the first micro-batch finds, unless an earlier run has."""
+        if self.written.current().isEmpty():
+            self.write(rows, -1)
+
+    def named(self, keys: DataFrame, epoch: int) -> DataFrame:
+        """All rows, as earlier epochs left them, of the ranges that ``keys`` name."""
+        buckets = keys.select(id_bucket(F.col(self.key), self.width).alias("bucket")).distinct()
+        return self._rows(self.written.before(epoch).join(buckets, "bucket", "left_semi").collect())
+
+    def current(self) -> DataFrame:
+        return self._rows(self.written.current().collect())
+
+    def write(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """Replace the ranges of ``rows``, which must be whole; returns a scan of what was written."""
+        path = f"{self.path}/rows/epoch={epoch}"
+        placed = rows.select(*self.schema.fieldNames()).withColumn("bucket", id_bucket(F.col(self.key), self.width))
+        placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        stored = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("bucket", T.LongType())])).parquet(path)
+        changed = stored.select("bucket", F.lit(epoch).cast("long").alias("at")).distinct()
+        self.written.write(upsert(self.written.before(epoch), changed, ["bucket"]), epoch)
+        return stored.drop("bucket")
+
+
 def upsert(previous: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     """``previous`` with the rows of ``changed`` replacing those with equal keys (NULL keys match)."""
     changed_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])

@@ -5,10 +5,13 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from storeline.operators import changes, ingest
+from storeline.operators.id_sets import id_bitmaps, mark_known
 from storeline.session import work_dir
 from storeline.streaming import continuous
+from storeline.streaming.core import BucketTable
 from tests import bruteforce
 from tests.util import assert_same, duck, sf_dir
 
@@ -80,3 +83,29 @@ def test_stream_place_orders_equals_arrival_loop(spark, tmp_path):
     assert len(got) == len(want)
     for r in got:
         assert (r.outcome, r.new_order_id, r.total_amount, r.stock_after) == want[r.request_id], r
+
+
+def test_id_bitmaps_hold_exactly_the_ids(spark):
+    held = [1, 7, 8, 32_767, 32_768, 32_769, 5_000_000_000, -3, 0, None]
+    asked = [*held, 2, 6, 9, 32_766, 32_770, 5_000_000_001, -2, 7]
+    bitmaps = id_bitmaps(spark.createDataFrame([(i,) for i in held], "order_id long"), "order_id")
+    rows = spark.createDataFrame([(i,) for i in asked], "order_id long")
+    marked = mark_known(rows, bitmaps, "order_id", "known").collect()
+    assert len(marked) == len(asked)
+    assert {r.order_id for r in marked if r.known} == set(held) - {None}
+
+
+def test_bucket_table_reads_and_writes_named_ranges_only(spark, tmp_path):
+    schema = T.StructType().add("id", "long").add("value", "string")
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    table = BucketTable(spark, str(tmp_path / "t"), schema, "id", width=10)
+    table.start(frame([(1, "a"), (5, "a"), (12, "a"), (99, "a")]))
+    table.start(frame([(1, "a second start changes nothing")]))
+    named = table.named(frame([(3, None), (None, None), (77, None)]), 0)
+    assert sorted(map(tuple, named.collect())) == [(1, "a"), (5, "a")]
+    assert all("bucket=0" in file for file in named.inputFiles())
+    for _ in range(2):
+        # An epoch that runs again sees what it saw the first time.
+        assert table.named(frame([(1, None)]), 0).count() == 2
+        table.write(frame([(1, "b"), (5, "a"), (6, "b")]), 0)
+    assert sorted(map(tuple, table.current().collect())) == [(1, "b"), (5, "a"), (6, "b"), (12, "a"), (99, "a")]
