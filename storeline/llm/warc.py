@@ -2,10 +2,13 @@
 
 A capture is written as three records: the response (or a revisit, when the
 same payload is stored elsewhere), the request and the metadata. The last two
-name the first in ``WARC-Concurrent-To``. Spark's text writer makes the files,
-with the empty lines that end a record as its line separator, so archives are
-written in parallel, appear whole or not at all, and can lie in any store that
-Spark writes to.
+name the first in ``WARC-Concurrent-To``. Every record is a gzip member of its
+own, as other readers of archives expect, so that they can start at any record.
+
+Spark's text writer makes the files: archives are written in parallel, appear
+whole or not at all, and can lie in any store that Spark writes to. It ends
+each row with a separator. A gzip member ends with the size of its data, whose
+last byte is zero below 16 MiB, so that byte is left to be the separator.
 """
 
 from __future__ import annotations
@@ -20,13 +23,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.common import measured_side, read_corpus_table
-from storeline.session import work_dir
+from storeline.llm.common import read_corpus_table
+from storeline.session import cut_lineage, work_dir
 
 END = "\r\n\r\n"
-# Bounds an archive to some tens of megabytes, as a reading task holds one in memory.
-RECORDS_PER_FILE = 45_000
+# An archive has at most this many chunks of about this many bytes, as a reading task holds one in memory.
+CHUNKS_PER_FILE, CHUNK_BYTES = 16, 2_000_000
 BATCH_BYTES = 4_000_000
+# Most bytes of shared payloads' ids and addresses that are sent whole to every executor.
+BROADCAST_BYTES = 64_000_000
 RECORD = ("record_id string, record_type string, concurrent_to string, target_uri string, payload_digest string,"
           " payload_bytes long, payload binary, fields map<string,string>")
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -48,6 +53,27 @@ def record(kind: Column, record_id: Column, content_type: str, block: Column, **
         F.lit(END), block)
 
 
+def compress_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chunks of gzip members, one for each record, without their last byte. The records of a capture stay together."""
+    held, size = [], 0
+
+    def chunk() -> pd.DataFrame:
+        # Only data of 16 MiB or more ends in another byte; an empty member after it ends in zero.
+        members = b"".join(held) if held[-1][-1] == 0 else b"".join([*held, gzip.compress(b"")])
+        return pd.DataFrame({"chunk": [members[:-1]]})
+
+    for batch in batches:
+        for records in batch["records"]:
+            for text in records:
+                held.append(gzip.compress((text + END).encode("utf-8", "surrogatepass"), 5))
+                size += len(held[-1])
+            if size >= CHUNK_BYTES:
+                yield chunk()
+                held, size = [], 0
+    if held:
+        yield chunk()
+
+
 def write_captures(pages: DataFrame, path: str, id_col: str = "page_id") -> None:
     """Write a response or revisit, a request and a metadata record for every row of ``pages`` (id, url, html).
 
@@ -62,10 +88,13 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id") -> None
               .agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("_kept_id"),
                    F.max_by("url", "id").alias("_kept_url"))
               .where("rows > 1 and _kept_id is not null").drop("rows"))
+    shared = cut_lineage(shared)
+    size = shared.agg(F.sum(F.coalesce(F.octet_length("_kept_url"), F.lit(0)) + 100)).first()[0] or 0
+    shared = F.broadcast(shared) if size <= BROADCAST_BYTES else shared
     rows = (pages.select(F.col(id_col).alias("id"), F.regexp_replace("url", r"[\x00-\x20]", "%20").alias("url"),
                          payload.alias("payload"), digest.alias("digest"),
                          F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias("capture"))
-            .join(measured_side(shared), F.col("digest") == F.col("_shared"), "left"))
+            .join(shared, F.col("digest") == F.col("_shared"), "left"))
     revisit = F.col("_kept_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("_kept_id"))
     now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     new_id = lambda: F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
@@ -85,8 +114,9 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id") -> None
                Concurrent_To=F.col("capture")),
         record(F.lit("metadata"), new_id(), "application/warc-fields", fields, **same,
                Concurrent_To=F.col("capture")))
-    (rows.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    (rows.select(records.alias("records")).mapInPandas(compress_records, "chunk binary")
+     .select(F.col("chunk").cast("string")).write.option("lineSep", "\0").option("compression", "none")
+     .option("maxRecordsPerFile", CHUNKS_PER_FILE).text(path))
 
 
 def header_fields(lines: bytes) -> dict[str, str]:
@@ -171,4 +201,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         field("page-id").alias("page_id"),
         F.coalesce("response.payload_bytes", field("payload-bytes")).alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"), field("refers-to-page-id").alias("refers_to"))
+        F.col("response.record_type").alias("record_type"), field("refers-to-page-id").alias("refers_to"),
+        F.col("request.target_uri").alias("requested_uri"))

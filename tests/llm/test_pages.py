@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import zlib
+from collections import Counter
 
 import pytest
 
@@ -38,6 +40,25 @@ def test_archives_give_back_every_page(spark, tmp_path):
             assert r.response.record_type == "response" and bytes(r.response.payload) == payload
 
 
+def test_every_record_is_a_gzip_member(spark, tmp_path):
+    """Members are read one by one from the bytes alone; a page of 17 MB ends in another byte than the rest."""
+    pages = [(k, f"http://a.example/{k}", f"<p>{k}</p>" * 50) for k in range(40)] + [(99, "u", "x" * 17_000_000)]
+    warc.write_captures(spark.createDataFrame(pages, FIELDS).repartition(2), str(tmp_path / "w"))
+    kinds = Counter()
+    for file in (tmp_path / "w").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            data = member.decompress(rest)
+            assert member.eof
+            rest = member.unused_data
+            if data:
+                assert data.startswith(b"WARC/1.1\r\n") and data.endswith(b"\r\n\r\n")
+                kinds[data.split(b"\r\n")[1]] += 1
+    assert kinds == {b"WARC-Type: response": 41, b"WARC-Type: request": 41, b"WARC-Type: metadata": 41}
+    assert warc.read_captures(spark, str(tmp_path / "w")).count() == 41
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     body = "<p>First &amp; long paragraph,\n with <b>bold</b> words<br>and more of them.<p>Second one, which is also long enough."
     rows = [(k, "u", page(body, k)) for k in range(40)] + [(50, "u", None), (51, "u", ""), (52, "u", "<p <b"), (53, "u", MENU)]
