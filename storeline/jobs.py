@@ -16,7 +16,8 @@ from storeline.operators import (affinity, customers as customer_ops, hierarchy,
 from storeline.operators.feeds import late_arrivals as late_arrival_rows, order_status_durations as status_stays
 from storeline.learning import models
 from storeline.operators import sketches
-from storeline.plans import apply_all, change_batches, sql_interface as sql_surface, store_changes, valid_store
+from storeline.plans import (apply_all, change_batches, compare_versions, sql_interface as sql_surface, store_changes,
+                             valid_store)
 from storeline.streaming import continuous
 from storeline.session import work_dir
 from storeline.sources.tables import read_store, read_table
@@ -269,6 +270,8 @@ export_monthly_order_details = _change("export_monthly_order_details",
                                        store_changes.export_monthly_order_details)
 
 run_change_batches = _change("run_change_batches", change_batches.run_change_batches)
+compare_store_versions = _change("compare_store_versions", compare_versions.compare_store_versions)
+erase_customer_data = _change("erase_customer_data", store_changes.erase_customer_data)
 
 
 def order_total_drift(spark: SparkSession, data_dir: str) -> DataFrame:

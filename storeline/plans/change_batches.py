@@ -8,6 +8,8 @@ store before it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -46,17 +48,18 @@ def alert_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return log
 
 
-def apply_change_batches(spark: SparkSession, data_dir: str, out_dir: str, stop_after: str | None = None) -> str:
-    """Run all jobs, or those up to ``stop_after``, and return the folder of the store that the last one left.
+def apply_change_batches(spark: SparkSession, data_dir: str, out_dir: str, stop_after: str | None = None,
+                         jobs: Iterable[str] = JOBS) -> str:
+    """Run ``jobs`` in turn, up to ``stop_after`` if given, and return the folder of the store that the last one left.
 
     Every job takes its whole feed from ``data_dir``.
     """
     store_dir = data_dir
-    for name, job in JOBS.items():
+    for name in jobs:
         job_dir, next_dir = f"{out_dir}/jobs/{name}", f"{out_dir}/stores/{name}"
         if _read_if_written(spark, f"{next_dir}/finished", "id long") is None:
             before = alert_log(spark, out_dir)
-            job(spark, data_dir, job_dir, store_dir)
+            JOBS[name](spark, data_dir, job_dir, store_dir)
             write_store(read_store(spark, store_dir, job_dir), next_dir, mode="overwrite")
             alerts = _read_if_written(spark, f"{job_dir}/stock_alerts", STOCK_ALERTS_SCHEMA)
             if alerts is not None:

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from storeline.operators import accounts, allocation, changes, ingest, reports
+from storeline.operators import accounts, allocation, changes, erasure, ingest, reports
 from storeline.operators.dedupe import first_copies
 from storeline.operators.ids import next_id
 from storeline.operators.inserts import apply_defaults
@@ -268,3 +268,16 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str)
     for name, table in moved.items():
         write_table(accounts.with_kept_customers(table, merges), f"{out_dir}/{name}")
     return accounts.merge_counts(merges, moved["shop_orders"], moved["reviews"])
+
+
+def erase_customer_data(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Erase the personal data of customers who asked to be deleted but must stay; write the three tables that held it."""
+    tables = {name: _t(spark, data_dir, name) for name in erasure.PERSONAL}
+    deletes = changes.decide_customer_deletes(_t(spark, data_dir, "removal_requests"), *tables.values())
+    erased = materialize(erasure.customers_to_erase(deletes), f"{out_dir}/erased")
+    for name, table in tables.items():
+        write_table(erasure.without_personal_data(table, name, erased), f"{out_dir}/{name}")
+    orders, reviews = (erasure.cleared_rows(tables[name], name, erased) for name in ("shop_orders", "reviews"))
+    return (erased.join(orders, "customer_id", "left").join(reviews, "customer_id", "left")
+            .select("customer_id", F.coalesce("shop_orders", F.lit(0)).cast("long").alias("orders_cleared"),
+                    F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews_cleared")))
