@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.common import read_corpus_table
+from storeline.session import cut_lineage
 
 WINDOW = 13
 # Benchmark bytes that are searched for at once; a larger benchmark is searched in several blocks.
@@ -126,6 +127,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
     The benchmark is a stated set of queries: it is sent to all tasks in
     blocks of about ``block_bytes``, and every document is held against all.
+    Documents are stored between blocks, so a task holds one block at a time.
     """
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -137,6 +139,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         items = [tuple(r) for r in part.select(F.col("item_id").cast("string"), "text").collect()]
         found.append(f"_found{k}")
         docs = docs.withColumn(found[-1], phrase_search(spark, items, window)(F.col("text")))
+        if k < blocks - 1:
+            docs = cut_lineage(docs)
     return docs.withColumns({
         "n_words": F.col(f"{found[0]}.n_words"),
         "hit_spans": F.flatten(F.array(*[f"{f}.spans" for f in found])),

@@ -29,6 +29,7 @@ from storeline.operators import allocation, changes, ingest
 from storeline.operators.fold import ordered_stock_fold
 from storeline.operators.ids import next_id, time_bucket
 from storeline.plans.writes import materialize, write_table
+from storeline.session import cut_lineage
 from storeline.sources.tables import read_table
 
 _ORDER = ("request_ts", "request_id")
@@ -97,6 +98,8 @@ def stock_timeline(order_requests: DataFrame, stock_changes: DataFrame, products
                    F.col("_off").isNotNull() & (F.struct("request_ts", "request_id") > F.col("_off")),
                    "product_unavailable").otherwise(F.col("outcome")))
                .drop("_off"))
+    # Stored, because the lookup of settings and the fold each read their input several times.
+    pre = cut_lineage(pre)
     settled = pre.where(F.col("outcome").isNotNull()).withColumn("stock_after", F.lit(None).cast("int"))
     candidates = pre.where(F.col("outcome").isNull()).drop("outcome")
     located = _latest_setting_before(candidates, accepted, chunk_seconds)
@@ -105,6 +108,7 @@ def stock_timeline(order_requests: DataFrame, stock_changes: DataFrame, products
                .withColumn("_seg_key", F.when(F.col("seg_rid").isNull(), -(F.col("product_id") + 1))
                            .otherwise(F.col("seg_rid")))
                .withColumn("_seg_stock", F.coalesce(F.col("seg_value"), F.col("_start"))))
+    located = cut_lineage(located)
     no_stock = (located.where(F.col("_seg_stock").isNull())
                 .withColumn("outcome", F.lit("insufficient_stock"))
                 .withColumn("stock_after", F.lit(None).cast("int")))
