@@ -212,7 +212,7 @@ def apply_all_requests(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     lines = t["order_items"].unionByName(allocation.placed_lines(placements))
     statuses = materialize(changes.decide_status_updates(t["status_updates"], orders, "_created"),
                            f"{out_dir}/decisions/status_updates")
-    orders = changes.apply_status_updates(statuses, orders)
+    orders = materialize(changes.apply_status_updates(statuses, orders), f"{out_dir}/orders_with_status")
 
     incoming = materialize(ingest.decide_incoming_lines(t["incoming_items"], orders, products,
                                                         next_id(lines, "order_item_id"), "_created"),
