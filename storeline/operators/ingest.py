@@ -122,7 +122,7 @@ def judge_statements(checked: DataFrame, order_items: DataFrame) -> DataFrame:
     counted = checked.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
                                               F.count_if(~F.col("valid")).alias("invalid_lines"))
     sound = counted.where("invalid_lines = 0").select("order_id")
-    stored = distinct_lines(order_items.join(sound, "order_id", "left_semi"), cluster_by="order_id")
+    stored = distinct_lines(order_items, cluster_by="order_id").join(sound, "order_id", "left_semi")
     totals = order_line_totals(stored.select(*amounts).unionByName(
         checked.join(sound, "order_id", "left_semi").select(*amounts)))
     inserted = F.coalesce(F.col("computed_total").between(0, LARGEST_TOTAL), F.lit(False))
