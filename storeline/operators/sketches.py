@@ -1,16 +1,21 @@
 """Approximate analytics with bounded memory per group.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size sketch per group and only sketches are shuffled, so a hot
+Distinct counts use HyperLogLog sketches: only sketches are shuffled, so a hot
 product or day costs one sketch, not its rows, and duplicates need no
-de-duplicating shuffle first. Quantiles use Greenwald-Khanna summaries
+de-duplicating shuffle first. Days are few and keep sketches of a fixed size
+(``approx_count_distinct``); products are many, most with few buyers, and keep
+sketches that start small and grow with their buyers (``hll_sketch_agg``). Quantiles use Greenwald-Khanna summaries
 (``percentile_approx``), whose rank error is 1/accuracy.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
+from storeline.operators.dedupe import deal_lines
+
 # Relative standard deviation of the distinct-count sketches; 2.5 standard
 # deviations stay inside the promised 5 % error.
 DISTINCT_RSD = 0.015
@@ -19,11 +24,14 @@ DISTINCT_RSD = 0.015
 def approx_buyers_per_product(order_items: DataFrame, shop_orders: DataFrame,
                               rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct buying customers per product (existing orders, any status)."""
-    buyers = (order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    lines = order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    buyers = (deal_lines(lines, "order_id")
               .join(shop_orders.where(F.col("customer_id").isNotNull())
                     .select("order_id", "customer_id"), "order_id"))
-    return (buyers.groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers_estimate")))
+    # A sketch of 2^b registers has a relative standard deviation of 1.04 / sqrt(2^b).
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return (buyers.groupBy("product_id").agg(F.hll_sketch_agg("customer_id", registers).alias("_sketch"))
+            .select("product_id", F.hll_sketch_estimate("_sketch").cast("double").alias("buyers_estimate")))
 
 
 def approx_order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
