@@ -140,3 +140,23 @@ def test_demand_forecast_beats_zero_on_holdout(spark):
                      F.sum("units").alias("actual"), F.sum("forecast").alias("predicted")).first()
     assert err.fc < err.zero
     assert fc.count() == s["products"].count() * 28
+
+
+def test_only_the_best_votes_are_stored(spark, monkeypatch):
+    """Forty customers who share half of 80 products have votes for up to 40 others each; ten of them are kept."""
+    orders = spark.range(40).select(F.col("id").alias("order_id"), F.col("id").alias("customer_id"))
+    items = (spark.range(3_200).select(F.col("id").alias("order_item_id"), (F.col("id") % 40).alias("order_id"),
+                                       F.floor(F.col("id") / 40).alias("product_id"))
+             .where((F.col("order_id") * 7 + F.col("product_id") * 3) % 4 < 2))
+    products = spark.range(80).select(F.col("id").alias("product_id"), F.lit(True).alias("is_active"))
+    reviews = spark.createDataFrame([], "customer_id long, product_id long, rating int")
+    near = affinity.similar_products(items, orders, k=30)
+    stored, cut = [], models.cut_lineage
+
+    def counted(df):
+        out = cut(df)
+        stored.extend([out.count()] if "score" in out.columns else [])
+        return out
+    monkeypatch.setattr(models, "cut_lineage", counted)
+    assert models.product_recommendations(orders, items, products, reviews, near).count() == 400
+    assert stored == [400]
