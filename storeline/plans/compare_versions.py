@@ -42,14 +42,16 @@ def table_changes(old: DataFrame, new: DataFrame, width: int = RANGE) -> DataFra
     ranges = cut_lineage(differing_ranges(old, new, key, width))
 
     def touched(table: DataFrame, side: str) -> DataFrame:
-        rows = table.join(ranges, id_bucket(F.col(key), width).eqNullSafe(F.col("id_range")), "left_semi").distinct()
-        return rows.select(F.struct(*columns).alias(side))
+        # Dealt by key, whole rows travel once for both dropping repeats and matching.
+        rows = (table.join(ranges, id_bucket(F.col(key), width).eqNullSafe(F.col("id_range")), "left_semi")
+                .repartition(key).distinct())
+        return rows.select(F.col(key).alias(f"{side}_id"), F.struct(*columns).alias(side))
 
     was, now = (lambda name: F.col("was").getField(name)), (lambda name: F.col("now").getField(name))
     differ = F.array_sort(F.filter(F.array(*[F.when(~was(name).eqNullSafe(now(name)), F.lit(name)) for name in columns]),
                                    lambda name: name.isNotNull()))
     change = F.when(F.col("was").isNull(), "inserted").when(F.col("now").isNull(), "deleted").otherwise("updated")
-    return (touched(old, "was").join(touched(new, "now"), was(key) == now(key), "full")
+    return (touched(old, "was").join(touched(new, "now"), F.col("was_id") == F.col("now_id"), "full")
             .select(F.coalesce(was(key), now(key)).alias("row_id"), change.alias("change"),
                     F.when(change == "updated", differ).alias("changed_columns"), F.col("now").alias("row"))
             .where("change != 'updated' or size(changed_columns) > 0"))

@@ -63,3 +63,11 @@ def test_erased_customers_leave_figures_alone(spark, folder, tmp_path):
     # Erased rows break no rule that they did not break before.
     broken = quality.validate_store(after).where("table_name = 'customers'")
     assert broken.join(found, F.col("row_id") == F.col("customer_id"), "left_semi").isEmpty()
+
+
+def test_whole_rows_travel_once(spark):
+    rows = spark.range(100).select("id", F.lit("text").alias("a"))
+    changes = compare_versions.table_changes(rows, rows.withColumn("a", F.lit("new")))
+    assert changes.count() == 100
+    plan = changes._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count(" Exchange hashpartitioning") == 2
