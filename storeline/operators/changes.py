@@ -91,13 +91,14 @@ def valid_incoming_lines(incoming_items: DataFrame, shop_orders: DataFrame,
 def refreshed_totals(new_lines: DataFrame, order_items: DataFrame) -> DataFrame:
     """New totals for the orders that received ``new_lines``: all their old and new lines, rounded once.
 
-    Old lines are read only for the touched orders (a semi join), so the
-    cost follows the change, not the size of the order history. A sum beyond
-    what an order total can hold gives NULL.
+    Only the old lines of touched orders are summed. They are found by an
+    inner join with distinct ids: Spark would move a semi join in front of the
+    step that deals lines to tasks by their count. A sum beyond what an order
+    total can hold gives NULL.
     """
     cols = ["order_id", "quantity", "unit_price", "discount"]
     touched = new_lines.select("order_id").distinct()
-    old = distinct_lines(order_items, cluster_by="order_id").join(touched, "order_id", "left_semi")
+    old = distinct_lines(order_items, cluster_by="order_id").join(touched, "order_id")
     return (order_line_totals(old.select(*cols).unionByName(new_lines.select(*cols)))
             .select("order_id", F.col("computed_total").try_cast(MONEY).alias("total_amount")))
 

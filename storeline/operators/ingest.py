@@ -23,7 +23,12 @@ def decide_incoming_lines(incoming_items: DataFrame, shop_orders: DataFrame, pro
     NULL when rejected). Numbering is bucketed by request id range.
     ``known_from`` is passed on to ``item_violations``.
     """
-    checked = item_violations(first_copies(incoming_items), shop_orders, products, known_from)
+    return number_valid_lines(item_violations(first_copies(incoming_items), shop_orders, products, known_from),
+                              first_item_id)
+
+
+def number_valid_lines(checked: DataFrame, first_item_id: Column | int) -> DataFrame:
+    """``checked`` lines with their outcome and, where valid, their new id. Reads ``checked`` three times."""
     added = number_consecutively(checked.where(F.col("valid")), "order_item_id",
                                  [F.col("request_id")], id_bucket(F.col("request_id")),
                                  first_item_id).withColumn("outcome", F.lit("added"))

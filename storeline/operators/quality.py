@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from storeline.functions.status import is_valid_status
-from storeline.operators.dedupe import first_copies
+from storeline.operators.dedupe import deal_for_join, first_copies
 from storeline.functions.text import fold_key, utf16_length
 from storeline.operators.id_sets import mark_known
 from storeline.schema import (ENTITY_TABLES, FOREIGN_KEYS, MAX_LENGTHS, PRIMARY_KEYS,
@@ -196,6 +196,8 @@ def item_violations(items: DataFrame, shop_orders: DataFrame, products: DataFram
     # batch is then broadcast against one scan, and the stored tables are never
     # shuffled. A stream joins the static tables directly (stream-static join).
     if not items.isStreaming:
+        if order_ids is None:
+            items = deal_for_join(items, shop_orders, "order_id")
         wanted_orders = items.select("order_id").where(c("order_id").isNotNull()).distinct()
         wanted_products = items.select("product_id").where(c("product_id").isNotNull()).distinct()
         shop_orders = shop_orders.join(wanted_orders, "order_id", "left_semi")
