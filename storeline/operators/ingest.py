@@ -10,6 +10,7 @@ from storeline.operators.dedupe import distinct_lines, first_copies
 from storeline.operators.ids import id_bucket, next_id, number_consecutively
 from storeline.operators.quality import item_violations
 from storeline.schema import MONEY
+from storeline.session import cut_lineage
 
 LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount"]
 
@@ -90,7 +91,9 @@ def insert_lines_by_order(incoming_items: DataFrame, order_items: DataFrame, sho
     ``refused_with_order`` for a good line whose order has a bad one. A line
     without an order breaks a rule itself.
     """
-    checked = item_violations(first_copies(incoming_items), shop_orders, products)
+    # Read five times below.
+    checked = cut_lineage(item_violations(first_copies(incoming_items), shop_orders, products)
+                          .select("request_id", "order_id", "valid"))
     refused = (checked.where(~F.col("valid")).select(F.col("order_id").alias("_refused")).distinct())
     judged = (checked.join(refused, F.col("order_id") == F.col("_refused"), "left")
               .select("request_id", F.when(~F.col("valid"), "rejected")
