@@ -145,12 +145,23 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION\n".join(
 
 
 def check_foreign_keys(store: Store, distinct: bool = True) -> DataFrame:
-    """Non-NULL references to rows that do not exist, on the seven parent links."""
+    """Non-NULL references to rows that do not exist, on the seven parent links.
+
+    Order ids take few bytes in a shuffle, by which Spark sizes its tasks, so
+    lines are dealt by their number. The other links have keys with very many
+    rows, which Spark splits itself.
+    """
     parts = []
     for child, column, parent in FOREIGN_KEYS:
         keys = store.table(parent).select(F.col(PRIMARY_KEYS[parent]).alias(column))
-        parts.append(store.table(child).where(F.col(column).isNotNull())
-                     .join(keys, column, "left_anti")
+        rows = store.table(child).where(F.col(column).isNotNull())
+        if parent == "shop_orders":
+            # An outer join, as Spark would move an anti join in front of the dealing.
+            rows = (deal_for_join(rows, store.table(child), column)
+                    .join(keys.withColumn("_known", F.lit(True)), column, "left").where(F.col("_known").isNull()))
+        else:
+            rows = rows.join(keys, column, "left_anti")
+        parts.append(rows
                      .select(F.lit(child).alias("table_name"),
                              F.col(PRIMARY_KEYS[child]).alias("row_id"),
                              F.lit(f"fk:{column}").alias("rule")))
