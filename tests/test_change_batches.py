@@ -3,6 +3,7 @@
 import pytest
 
 from storeline.plans import change_batches
+from storeline.schema import ENTITY_TABLES
 from storeline.sources.tables import read_store
 from tests import bruteforce
 from tests.util import sf_dir
@@ -25,6 +26,8 @@ def test_jobs_in_a_row_equal_one_loop(spark, folder, tmp_path):
     final = read_store(spark, str(tmp_path / "stores" / "delete_customers"))
     assert {r.product_id: (r.stock_qty, r.is_active) for r in final.products.collect()} == {
         p: (row["stock_qty"], row["is_active"]) for p, row in loop.products.items()}
+    # Each job writes the tables it changes into the next store only.
+    assert not [found for name in ENTITY_TABLES for found in tmp_path.glob(f"jobs/*/{name}")]
 
 
 def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path):

@@ -30,16 +30,17 @@ def sequential(rows, stock):
     return out
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=requests, stock=stocks, chunk_minutes=st.sampled_from([1, 30, 600, 100000]))
-def test_fold_equals_sequential_rule(spark, rows, stock, chunk_minutes):
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=requests, stock=stocks, chunk_minutes=st.sampled_from([1, 30, 600, 100000]),
+       few_events=st.sampled_from([0, 0, 0, 8, 10_000]))
+def test_fold_equals_sequential_rule(spark, rows, stock, chunk_minutes, few_events):
     events = spark.createDataFrame(
         [(rid, START + dt.timedelta(minutes=m), p, a) for rid, (p, m, a) in enumerate(rows)],
         "request_id long, request_ts timestamp_ntz, product_id long, amount int")
     stock_df = spark.createDataFrame(list(stock.items()), "product_id long, stock int")
     got = {r.request_id: (r.accepted, r.stock_after)
            for r in ordered_stock_fold(events, stock_df, key="product_id", amount="amount",
-                                       chunk_seconds=chunk_minutes * 60).collect()}
+                                       chunk_seconds=chunk_minutes * 60, few_events=few_events).collect()}
     want = sequential(rows, stock)
     assert got == want
     assert all(after >= 0 for ok, after in got.values() if ok)
